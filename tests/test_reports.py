@@ -63,7 +63,9 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def fact(spark, tables_dir):
-    return fact_rows(spark, tables_dir).cache()
+    cached = fact_rows(spark, tables_dir).cache()
+    yield cached
+    cached.unpersist()
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
