@@ -228,6 +228,14 @@ def weekend_compare_by_block(spark, tables_dir):
     return blocks.weekend_compare_by_block(_fact(spark, tables_dir))
 
 
+def block_hour_profile(spark, tables_dir):
+    return blocks.block_hour_profile(_fact(spark, tables_dir))
+
+
+def day_over_day_change(spark, tables_dir):
+    return blocks.day_over_day_change(_fact(spark, tables_dir))
+
+
 def block_speed_quantiles(spark, tables_dir):
     return blocks.block_speed_quantiles(_fact(spark, tables_dir))
 

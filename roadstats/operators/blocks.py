@@ -7,7 +7,7 @@ one partial row (or one percentile sketch) per task to the shuffle, not its raw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, EVENING_PEAK, MORNING_PEAK, OFF_PEAK, TrafficConfig
@@ -18,6 +18,7 @@ from roadstats.functions.measures import (
     mean_where,
     percent,
     rate,
+    round_half_up,
     rounded_mean,
 )
 from roadstats.functions.sqltext import pct, r
@@ -236,3 +237,55 @@ def block_speed_quantiles(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> Data
         F.col("_q")[1].alias("p50_speed"),
         F.col("_q")[2].alias("p95_speed"),
     )
+
+
+def block_hour_profile(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
+    """Per (block, hour of day) pooled over days: rows, mean speed and index, heavy rate.
+
+    Shows each street's worst hours; one grouped aggregation with map-side combining.
+    """
+    return fact.groupBy("block_id", "hour").agg(
+        F.count(F.lit(1)).alias("traffic_volume"),
+        rounded_mean("speed").alias("avg_speed"),
+        rounded_mean("exponent").alias("avg_exponent"),
+        rate(F.col("exponent") > cfg.heavy_exponent).alias("heavy_congestion_rate"),
+    )
+
+
+BLOCK_HOUR_PROFILE_SQL = with_fact_rows(
+    f"SELECT block_id, hour, count(*) AS traffic_volume, {r('avg(speed)')} AS avg_speed, "
+    f"{r('avg(exponent)')} AS avg_exponent, "
+    f"{pct('count(*) FILTER (WHERE exponent > 8)', 'count(*)')} AS heavy_congestion_rate FROM fact GROUP BY 1, 2"
+)
+
+
+def day_over_day_change(fact: DataFrame) -> DataFrame:
+    """Per (block, day): mean speed and index and their change from the block's previous day
+    with readings (NULL on its first day).
+
+    Rows are first reduced to one per (block, day), so the window over a block's days holds
+    at most one row per day however many readings the block has.
+    """
+    daily = fact.groupBy("block_id", "dt").agg(
+        F.count(F.lit(1)).alias("daily_volume"),
+        F.avg("speed").alias("_speed"),
+        F.avg("exponent").alias("_exp"),
+    )
+    prev = Window.partitionBy("block_id").orderBy("dt")
+    return daily.select(
+        "block_id",
+        "dt",
+        "daily_volume",
+        round_half_up("_speed", 2).alias("avg_speed"),
+        round_half_up("_exp", 2).alias("avg_exponent"),
+        round_half_up(F.col("_speed") - F.lag("_speed").over(prev), 2).alias("speed_change"),
+        round_half_up(F.col("_exp") - F.lag("_exp").over(prev), 2).alias("exponent_change"),
+    )
+
+
+DAY_OVER_DAY_CHANGE_SQL = with_fact_rows(
+    f"SELECT block_id, dt, n AS daily_volume, {r('s')} AS avg_speed, {r('e')} AS avg_exponent, "
+    f"{r('s - lag(s) OVER (PARTITION BY block_id ORDER BY dt)')} AS speed_change, "
+    f"{r('e - lag(e) OVER (PARTITION BY block_id ORDER BY dt)')} AS exponent_change "
+    "FROM (SELECT block_id, dt, count(*) AS n, avg(speed) AS s, avg(exponent) AS e FROM fact GROUP BY 1, 2)"
+)
