@@ -188,3 +188,18 @@ def approx_quantiles(value: str, quantiles: Sequence[float], accuracy: int) -> C
     """One mergeable sketch answering several quantiles at once (an array column)."""
     return F.percentile_approx(value, list(quantiles), accuracy)
 
+
+
+def distinct_count_row(df: DataFrame, column: str, out: str, key: str = "_one") -> DataFrame:
+    """One row (`key` = 1) holding the exact number of distinct non-null `column` values.
+
+    Kept out of the main aggregate on purpose: a distinct count next to other aggregates makes
+    Spark group every partial result (percentile sketches included) by `column` first.
+    """
+    return (
+        df.where(F.col(column).isNotNull())
+        .select(column)
+        .distinct()
+        .agg(F.count(F.lit(1)).alias(out))
+        .withColumn(key, F.lit(1))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, WEEKEND, WORKDAY, TrafficConfig
-from roadstats.functions.measures import approx_quantiles, rounded_mean
+from roadstats.functions.measures import approx_quantiles, distinct_count_row, rounded_mean
 from roadstats.operators.distributions import congestion_distribution
 from roadstats.operators.stats import weekend_compare
 from roadstats.operators.temporal import peak_volume_hours
@@ -14,18 +14,18 @@ from roadstats.operators.temporal import peak_volume_hours
 
 def _headline_aggs(fact: DataFrame, cfg: TrafficConfig) -> DataFrame:
     q = approx_quantiles("speed", (0.5, 0.95), cfg.percentile_accuracy)
+    blocks = distinct_count_row(fact, "block_id", "total_blocks")
     return fact.agg(
         F.count(F.lit(1)).alias("total_records"),
-        F.count_distinct("block_id").alias("total_blocks"),
         F.min(F.to_date("dt")).cast("string").alias("start_date"),
         F.max(F.to_date("dt")).cast("string").alias("end_date"),
         rounded_mean("speed").alias("avg_speed"),
         rounded_mean("exponent").alias("avg_exponent"),
         q.alias("_q"),
-    ).select(
-        F.lit(1).alias("_one"),
+    ).withColumn("_one", F.lit(1)).join(blocks, "_one", "left").select(
+        "_one",
         "total_records",
-        "total_blocks",
+        F.coalesce("total_blocks", F.lit(0)).alias("total_blocks"),
         "start_date",
         "end_date",
         "avg_speed",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadstats.config import DEFAULT, WEEKEND, WORKDAY, TrafficConfig
 from roadstats.functions.clean import with_fact_rows
 from roadstats.functions.measures import (
+    distinct_count_row,
     round_half_up,
     approx_quantiles,
     exact_quantiles,
@@ -40,7 +41,6 @@ BASIC_STATS_COLUMNS = (
 def _overview_aggs() -> list[F.Column]:
     return [
         F.count(F.lit(1)).alias("total_records"),
-        F.count_distinct("block_id").alias("total_blocks"),
         # Dates are aggregated as dates (hash aggregation), not as strings.
         F.min(F.to_date("dt")).alias("_start"),
         F.max(F.to_date("dt")).alias("_end"),
@@ -57,12 +57,14 @@ def _overview_aggs() -> list[F.Column]:
     ]
 
 
-def _finish_overview(df: DataFrame) -> DataFrame:
-    return df.withColumns(
+def _finish_overview(df: DataFrame, fact: DataFrame) -> DataFrame:
+    blocks = distinct_count_row(fact, "block_id", "total_blocks")
+    return df.join(blocks, "_one", "left").withColumns(
         {
             "start_date": F.col("_start").cast("string"),
             "end_date": F.col("_end").cast("string"),
             "date_range_days": F.datediff("_end", "_start"),
+            "total_blocks": F.coalesce("total_blocks", F.lit(0)),
         }
     ).select(*BASIC_STATS_COLUMNS)
 
@@ -74,9 +76,9 @@ def basic_stats(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
     The six percentiles share one mergeable sketch built map-side.
     """
     q = approx_quantiles("speed", tuple(SPEED_QUANTILES.values()), cfg.percentile_accuracy)
-    agg = fact.agg(*_overview_aggs(), q.alias("_q"))
+    agg = fact.agg(*_overview_aggs(), q.alias("_q")).withColumn("_one", F.lit(1))
     agg = agg.withColumns({name: F.col("_q")[i] for i, name in enumerate(SPEED_QUANTILES)})
-    return _finish_overview(agg)
+    return _finish_overview(agg, fact)
 
 
 def basic_stats_exact(fact: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def basic_stats_exact(fact: DataFrame) -> DataFrame:
     keyed = fact.withColumn("_one", F.lit(1))
     exact = exact_quantiles(keyed, "speed", SPEED_QUANTILES, ["_one"])
     agg = keyed.groupBy("_one").agg(*_overview_aggs())
-    return _finish_overview(agg.join(exact, "_one", "left"))
+    return _finish_overview(agg.join(exact, "_one", "left"), fact)
 
 
 _QUANTILE_SQL = ", ".join(
@@ -257,13 +259,20 @@ WEEKEND_DELTA_SQL = with_fact_rows(
 
 def kpi_cards(fact: DataFrame) -> DataFrame:
     """One row of dashboard headline figures."""
-    return fact.agg(
+    figures = fact.agg(
         F.count(F.lit(1)).alias("total_records"),
-        F.count_distinct("block_id").alias("total_blocks"),
         rounded_mean("speed").alias("avg_speed"),
         rounded_mean("exponent").alias("avg_exponent"),
         F.max("speed").alias("max_speed"),
         pearson("speed", "exponent").alias("speed_exponent_corr"),
+    ).withColumn("_one", F.lit(1))
+    return figures.join(distinct_count_row(fact, "block_id", "total_blocks"), "_one", "left").select(
+        "total_records",
+        F.coalesce("total_blocks", F.lit(0)).alias("total_blocks"),
+        "avg_speed",
+        "avg_exponent",
+        "max_speed",
+        "speed_exponent_corr",
     )
 
 
