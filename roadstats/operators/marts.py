@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, MORNING_PEAK, WEEKEND, WORKDAY, TrafficConfig
 from roadstats.functions.clean import with_fact_rows
-from roadstats.functions.measures import round_half_up, dense_row_number, rounded_mean
+from roadstats.functions.measures import dense_row_number, round_half_up, rounded_mean
+from roadstats.session import checkpointed
 from roadstats.functions.sqltext import r
 
 
@@ -145,3 +146,87 @@ MARTS = (
     ("ads_peak_hour_analysis", mart_peak_hour_analysis),
     ("ads_monthly_trend", mart_monthly_trend),
 )
+
+
+def marts_in_one_pass(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str, DataFrame]:
+    """All six marts from a single scan of the fact table, by catalog table name.
+
+    One aggregation with grouping sets (day, block, hour, day type, month, and the whole
+    table) computes every sum, count and extreme the marts need; each row is expanded once
+    per set inside its scan task and combined map-side before the only shuffle. The grouped
+    result (one row per group) is checkpointed and each mart is a cheap projection of it, so
+    publishing all marts reads the fact table once instead of six times.
+    """
+    lo, hi = cfg.morning_peak
+    in_peak = F.col("hour").between(lo, hi)
+    prepared = fact.select(
+        "dt",
+        "block_id",
+        "hour",
+        "is_weekend",
+        F.substring("dt", 1, 7).alias("month"),
+        "speed",
+        "exponent",
+        F.when(in_peak, F.col("speed")).alias("peak_speed"),
+        F.when(in_peak, F.col("exponent")).alias("peak_exponent"),
+    )
+    dims = ["dt", "block_id", "hour", "is_weekend", "month"]
+    sets = [[d] for d in dims] + [[]]
+    grouped = checkpointed(
+        prepared.groupingSets(sets, *dims).agg(
+            F.grouping_id().alias("gid"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum("speed").alias("s_speed"),
+            F.count("speed").alias("c_speed"),
+            F.sum("exponent").alias("s_exp"),
+            F.count("exponent").alias("c_exp"),
+            F.max("exponent").alias("max_exponent"),
+            F.min("exponent").alias("min_exponent"),
+            F.sum("peak_speed").alias("s_peak_speed"),
+            F.count("peak_speed").alias("c_peak_speed"),
+            F.sum("peak_exponent").alias("s_peak_exp"),
+            F.count("peak_exponent").alias("c_peak_exp"),
+        )
+    )
+
+    def part(dim: str | None) -> DataFrame:
+        gid = 0
+        for d in dims:
+            gid = (gid << 1) | (0 if d == dim else 1)
+        return grouped.where(F.col("gid") == gid)
+
+    def mean(s: str, c: str, scale: int = 2) -> F.Column:
+        return round_half_up(F.try_divide(F.col(s), F.col(c)), scale)
+
+    def counts_and_means(df: DataFrame) -> list[F.Column]:
+        return [
+            F.col("n").alias("total_records"),
+            mean("s_speed", "c_speed").alias("avg_speed"),
+            mean("s_exp", "c_exp").alias("avg_exponent"),
+        ]
+
+    by_block = part("block_id").withColumn("_mean_exponent", F.try_divide(F.col("s_exp"), F.col("c_exp")))
+    ranked = dense_row_number(
+        by_block, "rank_by_congestion", [F.col("_mean_exponent").desc_nulls_last(), F.col("block_id").asc()]
+    )
+    whole = grouped.where(F.col("gid") == (1 << len(dims)) - 1)
+    return {
+        "ads_exponent_daily": part("dt").select(
+            F.col("dt").alias("stat_date"),
+            mean("s_exp", "c_exp").alias("avg_exponent"),
+            "max_exponent",
+            "min_exponent",
+        ),
+        "ads_block_comprehensive": ranked.select("block_id", *counts_and_means(ranked), "rank_by_congestion"),
+        "ads_hourly_detailed": part("hour").select("hour", *counts_and_means(grouped)),
+        "ads_weekday_weekend_compare": part("is_weekend").select(
+            day_type(F.col("is_weekend")).alias("day_type"), *counts_and_means(grouped)
+        ),
+        "ads_peak_hour_analysis": whole.select(
+            F.lit(MORNING_PEAK).alias("peak_type"),
+            F.lit(f"{lo}:00-{hi}:00").alias("hour_range"),
+            mean("s_peak_speed", "c_peak_speed").alias("avg_speed"),
+            mean("s_peak_exp", "c_peak_exp").alias("avg_exponent"),
+        ),
+        "ads_monthly_trend": part("month").select("month", *counts_and_means(grouped)),
+    }

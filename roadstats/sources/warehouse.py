@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.operators.marts import MARTS
+from roadstats.operators.marts import MARTS, marts_in_one_pass
 from roadstats.schema import FACT_SCHEMA
 
 DATABASE = "traffic"
@@ -112,12 +112,14 @@ def store_raw_table(
 def publish_marts(
     spark: SparkSession, fact: DataFrame, warehouse_dir: str, database: str = DATABASE
 ) -> DataFrame:
-    """Build the six marts over `fact`, replace their tables, and list (mart_name, row_count)."""
+    """Build the six marts over `fact` (one scan, see `marts_in_one_pass`), replace their
+    tables, and list (mart_name, row_count)."""
     ensure_database(spark, database)
-    for name, build in MARTS:
+    built = marts_in_one_pass(fact)
+    for name, _ in MARTS:
         path = table_location(warehouse_dir, name, database)
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        build(fact).write.mode("overwrite").option("path", path).saveAsTable(f"{database}.{name}")
+        built[name].write.mode("overwrite").option("path", path).saveAsTable(f"{database}.{name}")
     return table_counts(spark, [name for name, _ in MARTS], database, "mart_name")
 
 

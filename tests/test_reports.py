@@ -83,3 +83,10 @@ def test_custom_slots_match_reference(spark, fact, tables_dir):
     actual = temporal.time_slot_distribution_custom(fact, slots).collect()
     expected = run(tables_dir, temporal.TIME_SLOT_DISTRIBUTION_CUSTOM_SQL)
     assert_rows_match(actual, expected)
+
+
+def test_one_pass_marts_equal_separate_marts(spark, fact):
+    built = marts.marts_in_one_pass(fact)
+    for name, build in marts.MARTS:
+        assert built[name].columns == build(fact).columns, name
+        assert_rows_match(built[name].collect(), build(fact).collect())
