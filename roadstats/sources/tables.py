@@ -19,9 +19,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan over the session's cores when it has fewer splits than cores.
+
+    A table stored as one large file with a single row group scans as one task, and every
+    per-row step after it (cleaning, percentile sketches, grouping-set expansion) would run
+    on one core. Then one hash repartition on `keys` (all columns by default) lets the rest
+    of the plan run in parallel; hashing by content keeps task retries deterministic without
+    the local sort a round-robin repartition needs. Inputs with at least as many splits as
+    cores, as any large table has, are returned unchanged, so this never adds a shuffle at
+    scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *(keys or df.columns))
+    return df
+
+
 def read_raw(spark: SparkSession, tables_dir: str, name: str = "readings") -> DataFrame:
     """Raw readings with the seven raw columns in landed order."""
-    return read_table(spark, tables_dir, name).select(*RAW_COLUMNS)
+    return spread_over_cores(read_table(spark, tables_dir, name).select(*RAW_COLUMNS), "block_id", "time_stamp")
 
 
 def fact_rows(
