@@ -79,23 +79,13 @@ def pearson(x: Column | str, y: Column | str, scale: int = 4) -> Column:
     return round_half_up(r, scale)
 
 
-def bin_label(value: Column, edges: Sequence[float], labels: Sequence[str], closed: str = "left") -> Column:
-    """Label of the bin holding `value`.
+def bin_index(value: Column, edges: Sequence[float], closed: str = "left") -> Column:
+    """0-based bin number of `value`; the bin number also gives the presentation order.
 
-    `labels` has one more entry than `edges`. With closed='left' bins are [lo, hi) and the
-    last takes everything from the last edge up; with closed='right' bins are (lo, hi] and
-    the last also takes NULL.
+    With closed='left' bins are [lo, hi) and the last takes everything from the last edge up;
+    with closed='right' bins are (lo, hi] and the last also takes NULL.
     """
     expr = None
-    for edge, label in zip(edges, labels):
-        cond = value < edge if closed == "left" else value <= edge
-        expr = (F.when if expr is None else expr.when)(cond, F.lit(label))
-    return expr.otherwise(F.lit(labels[-1]))
-
-
-def bin_index(value: Column, edges: Sequence[float], closed: str = "left") -> Column:
-    """0-based bin number matching `bin_label`, for presentation order."""
-    expr = None
     for i, edge in enumerate(edges):
         cond = value < edge if closed == "left" else value <= edge
         expr = (F.when if expr is None else expr.when)(cond, F.lit(i))

@@ -8,6 +8,7 @@ the shared checkpoint folder (`spark.checkpoint.dir`).
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import uuid
 
@@ -315,7 +316,7 @@ def build_fact_table(spark, tables_dir):
 
 def build_fact_period_time(spark, tables_dir, cfg: TrafficConfig = DEFAULT):
     """Rebuild a fact table whose time of day comes from the five-minute period slot."""
-    period_cfg = TrafficConfig(**{**cfg.__dict__, "period_minutes": 5})
+    period_cfg = dataclasses.replace(cfg, period_minutes=5)
     fact = build_fact(read_raw(spark, tables_dir), period_cfg)
     store.store_fact_table(spark, fact, warehouse_root(spark), table="dwd_traffic_period")
     return spark.table("traffic.dwd_traffic_period")

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.config import DEFAULT, TrafficConfig
 from roadstats.functions.clean import with_fact_rows
-from roadstats.functions.measures import bin_index, bin_label, pearson, rounded_mean
+from roadstats.functions.measures import bin_index, pearson, rounded_mean
 from roadstats.functions.sqltext import corr, r
 from roadstats.operators.marts import day_type
 
@@ -153,7 +152,3 @@ def speed_exponent_corr(fact: DataFrame) -> DataFrame:
 
 SPEED_EXPONENT_CORR_SQL = with_fact_rows(f"SELECT {corr('speed', 'exponent')} AS corr FROM fact")
 
-
-def speed_band_label(cfg: TrafficConfig = DEFAULT) -> F.Column:
-    """The four-band label of a fact row's speed, for joins and dashboards."""
-    return bin_label(F.col("speed"), SPEED_BAND_4_EDGES, SPEED_BAND_4_LABELS)

@@ -182,7 +182,8 @@ def dashboard_datasets(fact: DataFrame, cfg: TrafficConfig = DEFAULT, k_hours: i
     charts.append(_points(part([]), "correlations", F.lit(0), F.lit("all"),
                           {"speed_exponent_corr": F.col("r_se"), "speed_gotime_corr": F.col("r_sg"),
                            "exponent_gotime_corr": F.col("r_eg"), "speed_golen_corr": F.col("r_sl")}))
-    charts.append(_points(part(["month"]), "monthly_trend", F.lit(0), F.col("month"),
+    month_pos = F.row_number().over(Window.orderBy("month"))
+    charts.append(_points(part(["month"]), "monthly_trend", month_pos, F.col("month"),
                           {"total_records": F.col("n"), "avg_speed": _mean("s_speed", "c_speed"),
                            "avg_exponent": _mean("s_exp", "c_exp")}))
     out = charts[0]
