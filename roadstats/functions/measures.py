@@ -99,8 +99,10 @@ def running_sum(
     order: Sequence[Column],
     partition: Sequence[str] = (),
     num_partitions: int | None = None,
+    total_out: str | None = None,
 ) -> DataFrame:
-    """Add `out`, the running total of `value` in `order` within each `partition` group.
+    """Add `out`, the running total of `value` in `order` within each `partition` group
+    (and `total_out`, the group's whole total, when given).
 
     The rows are range-partitioned on (partition, order), so no task holds more than one
     range even when a single group (or the whole table) is large. Per-range totals (a table
@@ -117,8 +119,9 @@ def running_sum(
     )
     sums = ranged.groupBy("_rs_pid", *partition).agg(F.sum("_rs_v").alias("_rs_part"))
     before = Window.partitionBy(*partition).orderBy("_rs_pid").rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.sum("_rs_part").over(Window.partitionBy(*partition)).alias(total_out)] if total_out else []
     offsets = sums.select(
-        "_rs_pid", *partition, F.coalesce(F.sum("_rs_part").over(before), F.lit(0)).alias("_rs_off")
+        "_rs_pid", *partition, F.coalesce(F.sum("_rs_part").over(before), F.lit(0)).alias("_rs_off"), *extra
     )
     within = (
         Window.partitionBy("_rs_pid", *partition)
@@ -157,21 +160,17 @@ def exact_quantiles(
     with map-side combining, then a distributed running total over the distinct values
     finds the first value reaching each rank.
     """
-    groups = list(group_cols) or ["_q_g"]
-    base = df if group_cols else df.withColumn("_q_g", F.lit(0))
     counts = (
-        base.where(F.col(value).isNotNull())
-        .groupBy(*groups, value)
+        df.where(F.col(value).isNotNull())
+        .groupBy(*group_cols, value)
         .agg(F.count(F.lit(1)).alias("_q_c"))
     )
-    totals = counts.groupBy(*groups).agg(F.sum("_q_c").alias("_q_n"))
-    cum = running_sum(counts, F.col("_q_c"), "_q_cum", [F.col(value)], groups).join(totals, groups)
+    cum = running_sum(counts, F.col("_q_c"), "_q_cum", [F.col(value)], group_cols, total_out="_q_n")
     picks = []
     for name, q in quantiles.items():
         need = F.ceil(F.col("_q_n").cast("decimal(20,0)") * F.lit(Decimal(str(q))))
         picks.append(F.min(F.when(F.col("_q_cum") >= need, F.col(value))).alias(name))
-    out = cum.groupBy(*groups).agg(*picks)
-    return out if group_cols else out.drop("_q_g")
+    return cum.groupBy(*group_cols).agg(*picks)
 
 
 def approx_quantiles(value: str, quantiles: Sequence[float], accuracy: int) -> Column:
@@ -180,16 +179,23 @@ def approx_quantiles(value: str, quantiles: Sequence[float], accuracy: int) -> C
 
 
 
-def distinct_count_row(df: DataFrame, column: str, out: str, key: str = "_one") -> DataFrame:
-    """One row (`key` = 1) holding the exact number of distinct non-null `column` values.
+def distinct_count_row(df: DataFrame, column: str, out: str) -> DataFrame:
+    """One row holding the exact number of distinct non-null `column` values.
 
     Kept out of the main aggregate on purpose: a distinct count next to other aggregates makes
     Spark group every partial result (percentile sketches included) by `column` first.
     """
-    return (
-        df.where(F.col(column).isNotNull())
-        .select(column)
-        .distinct()
-        .agg(F.count(F.lit(1)).alias(out))
-        .withColumn(key, F.lit(1))
-    )
+    return df.where(F.col(column).isNotNull()).select(column).distinct().agg(F.count(F.lit(1)).alias(out))
+
+
+def merge_single_rows(*frames: DataFrame) -> DataFrame:
+    """Merge one-row results with disjoint columns into a single row, without a join.
+
+    The rows are stacked (missing columns as NULL) and each column keeps its one non-null
+    value; a column that is NULL in its own row stays NULL. The final aggregate sees one row
+    per frame, so it costs nothing whatever the frames were computed from.
+    """
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])

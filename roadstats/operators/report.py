@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, WEEKEND, WORKDAY, TrafficConfig
-from roadstats.functions.measures import approx_quantiles, distinct_count_row, rounded_mean
+from roadstats.functions.measures import approx_quantiles, distinct_count_row, merge_single_rows, rounded_mean
 from roadstats.operators.distributions import congestion_distribution
 from roadstats.operators.stats import weekend_compare
 from roadstats.operators.temporal import peak_volume_hours
@@ -14,18 +14,15 @@ from roadstats.operators.temporal import peak_volume_hours
 
 def _headline_aggs(fact: DataFrame, cfg: TrafficConfig) -> DataFrame:
     q = approx_quantiles("speed", (0.5, 0.95), cfg.percentile_accuracy)
-    blocks = distinct_count_row(fact, "block_id", "total_blocks")
-    return fact.agg(
+    figures = fact.agg(
         F.count(F.lit(1)).alias("total_records"),
-        F.min(F.to_date("dt")).cast("string").alias("start_date"),
-        F.max(F.to_date("dt")).cast("string").alias("end_date"),
+        F.min(F.to_date("dt")).alias("start_date"),
+        F.max(F.to_date("dt")).alias("end_date"),
         rounded_mean("speed").alias("avg_speed"),
         rounded_mean("exponent").alias("avg_exponent"),
         q.alias("_q"),
-    ).withColumn("_one", F.lit(1)).join(blocks, "_one", "left").select(
-        "_one",
+    ).select(
         "total_records",
-        F.coalesce("total_blocks", F.lit(0)).alias("total_blocks"),
         "start_date",
         "end_date",
         "avg_speed",
@@ -33,6 +30,7 @@ def _headline_aggs(fact: DataFrame, cfg: TrafficConfig) -> DataFrame:
         F.col("_q")[0].alias("p50_speed"),
         F.col("_q")[1].alias("p95_speed"),
     )
+    return figures, distinct_count_row(fact, "block_id", "total_blocks")
 
 
 def summary_report(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
@@ -40,60 +38,68 @@ def summary_report(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
 
     The two lists are built from already-aggregated results (five levels, five hours), so
     `collect_list` only ever sees a handful of rows. Their order is made explicit by sorting
-    on a struct whose first field is the ordering key.
+    on a struct whose first field is the ordering key. The one-row parts are merged without
+    a join.
     """
-    head = _headline_aggs(fact, cfg)
+    figures, blocks = _headline_aggs(fact, cfg)
     levels = congestion_distribution(fact).agg(
         F.sort_array(
-            F.collect_list(F.struct((-F.col("record_count")).alias("k"), F.col("congestion_level").alias("level"),
-                                    F.col("percentage").alias("percentage")))
+            F.collect_list(
+                F.struct(
+                    (-F.col("record_count")).alias("k"),
+                    F.col("congestion_level").alias("level"),
+                    F.col("percentage").alias("percentage"),
+                )
+            )
         ).alias("_levels")
     ).select(
-        F.lit(1).alias("_one"),
         F.transform("_levels", lambda x: F.struct(x["level"].alias("level"), x["percentage"].alias("percentage")))
-        .alias("congestion_distribution"),
+        .alias("congestion_distribution")
     )
     hours = peak_volume_hours(fact, 5, cfg).agg(
         F.sort_array(
-            F.collect_list(F.struct((-F.col("traffic_volume")).alias("k"), F.col("hour").alias("hour"),
-                                    F.col("traffic_volume").alias("volume")))
+            F.collect_list(
+                F.struct(
+                    (-F.col("traffic_volume")).alias("k"),
+                    F.col("hour").alias("hour"),
+                    F.col("traffic_volume").alias("volume"),
+                )
+            )
         ).alias("_hours")
     ).select(
-        F.lit(1).alias("_one"),
         F.transform("_hours", lambda x: F.struct(x["hour"].alias("hour"), x["volume"].alias("volume")))
-        .alias("peak_hours"),
+        .alias("peak_hours")
     )
-    return (
-        head.join(levels, "_one", "left")
-        .join(hours, "_one", "left")
-        .select(
-            "total_records",
-            "total_blocks",
-            F.struct(F.col("start_date").alias("start"), F.col("end_date").alias("end")).alias("date_range"),
-            "avg_speed",
-            "avg_exponent",
-            "p50_speed",
-            "p95_speed",
-            F.coalesce("congestion_distribution", F.array().cast(
-                "array<struct<level:string,percentage:double>>")).alias("congestion_distribution"),
-            F.coalesce("peak_hours", F.array().cast("array<struct<hour:int,volume:bigint>>")).alias("peak_hours"),
-        )
+    return merge_single_rows(figures, blocks, levels, hours).select(
+        "total_records",
+        F.coalesce("total_blocks", F.lit(0)).alias("total_blocks"),
+        F.struct(
+            F.col("start_date").cast("string").alias("start"), F.col("end_date").cast("string").alias("end")
+        ).alias("date_range"),
+        "avg_speed",
+        "avg_exponent",
+        "p50_speed",
+        "p95_speed",
+        F.coalesce(
+            "congestion_distribution", F.array().cast("array<struct<level:string,percentage:double>>")
+        ).alias("congestion_distribution"),
+        F.coalesce("peak_hours", F.array().cast("array<struct<hour:int,volume:bigint>>")).alias("peak_hours"),
     )
 
 
 def report_headline(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
     """The final report's figures as one flat row, with weekend and working-day mean speed
     (0 when that day type has no readings)."""
-    head = _headline_aggs(fact, cfg)
+    figures, blocks = _headline_aggs(fact, cfg)
     days = weekend_compare(fact, cfg).agg(
         F.max(F.when(F.col("day_type") == WEEKEND, F.col("avg_speed"))).alias("weekend_avg_speed"),
         F.max(F.when(F.col("day_type") == WORKDAY, F.col("avg_speed"))).alias("weekday_avg_speed"),
-    ).withColumn("_one", F.lit(1))
-    return head.join(days, "_one", "left").select(
+    )
+    return merge_single_rows(figures, blocks, days).select(
         "total_records",
-        "total_blocks",
-        "start_date",
-        "end_date",
+        F.coalesce("total_blocks", F.lit(0)).alias("total_blocks"),
+        F.col("start_date").cast("string").alias("start_date"),
+        F.col("end_date").cast("string").alias("end_date"),
         "avg_speed",
         "avg_exponent",
         "p50_speed",

@@ -9,6 +9,7 @@ from roadstats.config import DEFAULT, WEEKEND, WORKDAY, TrafficConfig
 from roadstats.functions.clean import with_fact_rows
 from roadstats.functions.measures import (
     distinct_count_row,
+    merge_single_rows,
     round_half_up,
     approx_quantiles,
     exact_quantiles,
@@ -57,9 +58,9 @@ def _overview_aggs() -> list[F.Column]:
     ]
 
 
-def _finish_overview(df: DataFrame, fact: DataFrame) -> DataFrame:
-    blocks = distinct_count_row(fact, "block_id", "total_blocks")
-    return df.join(blocks, "_one", "left").withColumns(
+def _finish_overview(*rows: DataFrame) -> DataFrame:
+    merged = merge_single_rows(*rows)
+    return merged.withColumns(
         {
             "start_date": F.col("_start").cast("string"),
             "end_date": F.col("_end").cast("string"),
@@ -73,20 +74,25 @@ def basic_stats(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
     """One row: volume, blocks, date range, speed spread with approximate percentiles, index
     range, mean travel time and travel totals.
 
-    The six percentiles share one mergeable sketch built map-side.
+    The six percentiles share one mergeable sketch built map-side; the exact block count
+    is a separate small aggregate merged into the row.
     """
     q = approx_quantiles("speed", tuple(SPEED_QUANTILES.values()), cfg.percentile_accuracy)
-    agg = fact.agg(*_overview_aggs(), q.alias("_q")).withColumn("_one", F.lit(1))
-    agg = agg.withColumns({name: F.col("_q")[i] for i, name in enumerate(SPEED_QUANTILES)})
-    return _finish_overview(agg, fact)
+    agg = fact.agg(*_overview_aggs(), q.alias("_q"))
+    agg = agg.select(
+        *[c for c in agg.columns if c != "_q"],
+        *[F.col("_q")[i].alias(name) for i, name in enumerate(SPEED_QUANTILES)],
+    )
+    return _finish_overview(agg, distinct_count_row(fact, "block_id", "total_blocks"))
 
 
 def basic_stats_exact(fact: DataFrame) -> DataFrame:
     """`basic_stats` with exact lower nearest-rank speed percentiles."""
-    keyed = fact.withColumn("_one", F.lit(1))
-    exact = exact_quantiles(keyed, "speed", SPEED_QUANTILES, ["_one"])
-    agg = keyed.groupBy("_one").agg(*_overview_aggs())
-    return _finish_overview(agg.join(exact, "_one", "left"), fact)
+    return _finish_overview(
+        fact.agg(*_overview_aggs()),
+        exact_quantiles(fact, "speed", SPEED_QUANTILES),
+        distinct_count_row(fact, "block_id", "total_blocks"),
+    )
 
 
 _QUANTILE_SQL = ", ".join(
@@ -265,8 +271,8 @@ def kpi_cards(fact: DataFrame) -> DataFrame:
         rounded_mean("exponent").alias("avg_exponent"),
         F.max("speed").alias("max_speed"),
         pearson("speed", "exponent").alias("speed_exponent_corr"),
-    ).withColumn("_one", F.lit(1))
-    return figures.join(distinct_count_row(fact, "block_id", "total_blocks"), "_one", "left").select(
+    )
+    return merge_single_rows(figures, distinct_count_row(fact, "block_id", "total_blocks")).select(
         "total_records",
         F.coalesce("total_blocks", F.lit(0)).alias("total_blocks"),
         "avg_speed",
