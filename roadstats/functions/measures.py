@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from roadstats.session import checkpointed
 
-_DEC = "decimal(20,0)"
+# Counts enter percentages as decimal(18,0): narrow enough that Spark keeps 16 decimals in the
+# quotient (wider operands make it cut the quotient to 6 decimals, and rounding that again can
+# round up a value such as 0.4433497 to 0.4434).
+_COUNT = "decimal(18,0)"
 
 
 def round_half_up(value: Column | str, scale: int = 2) -> Column:
@@ -38,7 +41,7 @@ def percent(part: Column, whole: Column, scale: int = 2) -> Column:
 
     NULL when `whole` is 0 or NULL, instead of an ANSI division error.
     """
-    ratio = F.try_divide(part.cast(_DEC) * F.lit(100).cast(_DEC), whole.cast(_DEC))
+    ratio = F.try_divide(part.cast(_COUNT) * F.lit(100).cast("decimal(3,0)"), whole.cast(_COUNT))
     return F.round(ratio, scale).cast("double")
 
 

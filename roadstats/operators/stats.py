@@ -231,17 +231,20 @@ def weekend_delta(compare: DataFrame) -> DataFrame:
     wide = compare.agg(
         side(WEEKEND, "total_records").alias("w_n"),
         side(WORKDAY, "total_records").alias("k_n"),
-        side(WEEKEND, "avg_speed").cast("decimal(20,2)").alias("w_s"),
-        side(WORKDAY, "avg_speed").cast("decimal(20,2)").alias("k_s"),
-        side(WEEKEND, "heavy_congestion_rate").cast("decimal(20,2)").alias("w_r"),
-        side(WORKDAY, "heavy_congestion_rate").cast("decimal(20,2)").alias("k_r"),
+        # Rounded means and rates as narrow decimals, so the quotient keeps 15 decimals.
+        side(WEEKEND, "avg_speed").cast("decimal(12,2)").alias("w_s"),
+        side(WORKDAY, "avg_speed").cast("decimal(12,2)").alias("k_s"),
+        side(WEEKEND, "heavy_congestion_rate").cast("decimal(12,2)").alias("w_r"),
+        side(WORKDAY, "heavy_congestion_rate").cast("decimal(12,2)").alias("k_r"),
         F.count_if(F.col("day_type") == WEEKEND).alias("w_rows"),
         F.count_if(F.col("day_type") == WORKDAY).alias("k_rows"),
     )
     return wide.where((F.col("w_rows") > 0) & (F.col("k_rows") > 0)).select(
         F.abs(F.col("w_n") - F.col("k_n")).alias("volume_diff"),
         percent(F.col("w_n"), F.col("k_n"), 1).alias("volume_ratio_pct"),
-        round_half_up(F.try_divide((F.col("w_s") - F.col("k_s")) * 100, F.col("k_s")), 1).cast("double").alias("speed_diff_pct"),
+        round_half_up(
+            F.try_divide((F.col("w_s") - F.col("k_s")) * F.lit(100).cast("decimal(3,0)"), F.col("k_s")), 1
+        ).cast("double").alias("speed_diff_pct"),
         F.round(F.col("w_r") - F.col("k_r"), 1).cast("double").alias("congestion_rate_diff"),
     )
 

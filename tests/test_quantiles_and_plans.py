@@ -111,3 +111,13 @@ def test_scan_reads_only_needed_columns(spark, tables_dir):
     plan = adhoc.hourly_volume(fact_rows(spark, tables_dir))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<block_id:string,time_stamp:bigint>" in plan
     assert "PushedFilters: [IsNotNull(time_stamp)]" in plan
+
+
+def test_percent_rounds_the_exact_quotient(spark):
+    from roadstats.functions.measures import percent
+
+    # 18 * 100 / 4060 = 0.44334975..., which must not round up to 0.4434.
+    row = spark.createDataFrame([(18, 4060)], "p long, w long").select(
+        percent(F.col("p"), F.col("w"), 4).alias("r4"), percent(F.col("p"), F.col("w"), 2).alias("r2")
+    ).first()
+    assert (row.r4, row.r2) == (0.4433, 0.44)
