@@ -237,6 +237,10 @@ def day_over_day_change(spark, tables_dir):
     return blocks.day_over_day_change(_fact(spark, tables_dir))
 
 
+def congestion_episodes(spark, tables_dir):
+    return blocks.congestion_episodes(_fact(spark, tables_dir))
+
+
 def block_speed_quantiles(spark, tables_dir):
     return blocks.block_speed_quantiles(_fact(spark, tables_dir))
 

@@ -289,3 +289,48 @@ DAY_OVER_DAY_CHANGE_SQL = with_fact_rows(
     f"{r('e - lag(e) OVER (PARTITION BY block_id ORDER BY dt)')} AS exponent_change "
     "FROM (SELECT block_id, dt, count(*) AS n, avg(speed) AS s, avg(exponent) AS e FROM fact GROUP BY 1, 2)"
 )
+
+
+def congestion_episodes(fact: DataFrame, slot_minutes: int = 5, cfg: TrafficConfig = DEFAULT) -> DataFrame:
+    """Per block, each run of consecutive time slots (five minutes by default) in which the
+    block has at least one heavily congested reading (index above 8).
+
+    Output: block_id, start_time (inclusive), end_time (exclusive), slots, readings (heavy
+    readings in the run) and max_exponent. Rows are first reduced to distinct (block, slot)
+    pairs, so the window that numbers a block's slots holds at most one row per slot of the
+    time span, however many readings the block has. Runs are found by the gaps-and-islands
+    rule: within a run, slot number minus its rank is constant.
+    """
+    seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("event_time"))
+    slot_len = slot_minutes * 60
+    heavy = (
+        fact.where(F.col("exponent") > cfg.heavy_exponent)
+        .groupBy("block_id", F.floor(seconds / slot_len).alias("slot"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("exponent").alias("peak"))
+    )
+    order = Window.partitionBy("block_id").orderBy("slot")
+    islands = heavy.withColumn("_run", F.col("slot") - F.row_number().over(order))
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return islands.groupBy("block_id", "_run").agg(
+        F.min("slot").alias("_first"),
+        F.max("slot").alias("_last"),
+        F.sum("n").alias("readings"),
+        F.max("peak").alias("max_exponent"),
+    ).select(
+        "block_id",
+        F.timestamp_add("SECOND", F.col("_first") * slot_len, epoch).alias("start_time"),
+        F.timestamp_add("SECOND", (F.col("_last") + 1) * slot_len, epoch).alias("end_time"),
+        (F.col("_last") - F.col("_first") + 1).cast("int").alias("slots"),
+        "readings",
+        "max_exponent",
+    )
+
+
+CONGESTION_EPISODES_SQL = with_fact_rows(
+    "SELECT block_id, to_timestamp(min(slot) * 300)::TIMESTAMP AS start_time, "
+    "to_timestamp((max(slot) + 1) * 300)::TIMESTAMP AS end_time, CAST(max(slot) - min(slot) + 1 AS INTEGER) AS slots, "
+    "sum(n) AS readings, max(peak) AS max_exponent FROM ("
+    "SELECT block_id, slot, n, peak, slot - row_number() OVER (PARTITION BY block_id ORDER BY slot) AS run FROM ("
+    "SELECT block_id, CAST(floor(epoch(event_time) / 300) AS BIGINT) AS slot, count(*) AS n, max(exponent) AS peak "
+    "FROM fact WHERE exponent > 8 GROUP BY 1, 2)) GROUP BY block_id, run"
+)

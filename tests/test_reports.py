@@ -54,6 +54,7 @@ CASES = {
     "weekend_compare_by_block": (blocks.weekend_compare_by_block, blocks.WEEKEND_COMPARE_BY_BLOCK_SQL, False),
     "block_hour_profile": (blocks.block_hour_profile, blocks.BLOCK_HOUR_PROFILE_SQL, False),
     "day_over_day_change": (blocks.day_over_day_change, blocks.DAY_OVER_DAY_CHANGE_SQL, False),
+    "congestion_episodes": (blocks.congestion_episodes, blocks.CONGESTION_EPISODES_SQL, False),
     "basic_stats_exact": (stats.basic_stats_exact, stats.BASIC_STATS_EXACT_SQL, False),
     "correlations": (stats.correlations, stats.CORRELATIONS_SQL, False),
     "anomaly_rates": (stats.anomaly_rates, stats.ANOMALY_RATES_SQL, False),
