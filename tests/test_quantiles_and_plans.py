@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadstats.functions.measures import dense_row_number, exact_quantiles, running_sum
 from roadstats.operators import adhoc, blocks, distributions, marts, report, stats, temporal
+from roadstats.config import DEFAULT
 from roadstats.schema import RAW_SCHEMA
 from roadstats.functions.clean import build_fact
 from roadstats.sources.tables import fact_rows
@@ -121,3 +122,22 @@ def test_percent_rounds_the_exact_quotient(spark):
         percent(F.col("p"), F.col("w"), 4).alias("r4"), percent(F.col("p"), F.col("w"), 2).alias("r2")
     ).first()
     assert (row.r4, row.r2) == (0.4433, 0.44)
+
+
+def _scans(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet")
+
+
+def test_one_pass_plans_scan_the_fact_table_once(spark, scratch, small_tables_dir):
+    import os
+
+    from roadstats.plans.dashboard import _grouped
+    from roadstats.sources import warehouse as store
+
+    path = store.store_fact_table(
+        spark, fact_rows(spark, small_tables_dir), os.path.join(scratch, "wh-plans"), table="dwd_plan_test"
+    )
+    fact = store.read_fact(spark, path)
+    assert _scans(_grouped(fact, DEFAULT)) == 1
+    plan = fact.select("hour").groupBy("hour").count()._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<hour:int>" in plan

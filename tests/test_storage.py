@@ -88,3 +88,20 @@ def test_result_pack_files(spark, scratch, small_tables_dir):
     assert header.split("\t") == ["weekday_name", "traffic_volume", "avg_speed", "avg_exponent", "severe_congestion_rate"]
     days = {r[0] for r in spark.read.option("sep", "\t").option("header", True).csv(os.path.join(out, "09_weekend_compare")).collect()}
     assert days <= {"Weekend", "Weekday"}
+
+
+def test_end_to_end_refresh_writes_every_export(spark, scratch, small_tables_dir):
+    from roadstats.plans.warehouse import end_to_end_refresh
+    from roadstats.sources.tables import read_table
+
+    wh, out = os.path.join(scratch, "wh-refresh"), os.path.join(scratch, "refresh-out")
+    lines = read_table(spark, small_tables_dir, "landed_lines")
+    listing = {(r.output, r.kind): r.row_count for r in end_to_end_refresh(spark, lines, wh, out).collect()}
+    assert listing[("ods_traffic", "table")] == parse_landed_lines(lines).count()
+    assert listing[("ads_peak_hour_analysis", "table")] == 1
+    assert listing[("12_correlation", "result_pack")] == 1
+    assert listing[("basic_stats", "parquet")] == 1
+    summary_files = [f for f in os.listdir(os.path.join(out, "json", "summary_report")) if f.endswith(".json")]
+    text = open(os.path.join(out, "json", "summary_report", summary_files[0]), encoding="utf-8").read()
+    assert "畅通" in text and "\\u" not in text
+    assert os.path.isdir(os.path.join(out, "quarantine"))
