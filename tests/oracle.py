@@ -1,4 +1,4 @@
-"""DuckDB over the same Parquet tables, as the reference answer for the reports."""
+"""DuckDB over the same Parquet tables, giving the expected answer for the reports."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every report against its DuckDB reference SQL over the same tables."""
+"""Every report against its DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from roadstats.sources.tables import fact_rows, read_table
 from tests.conftest import assert_rows_match
 from tests.oracle import run
 
-# (report, reference SQL, rows compared in order)
+# (report, DuckDB SQL, rows compared in order)
 CASES = {
     "mart_exponent_daily": (marts.mart_exponent_daily, marts.MART_EXPONENT_DAILY_SQL, False),
     "mart_block_comprehensive": (marts.mart_block_comprehensive, marts.MART_BLOCK_COMPREHENSIVE_SQL, False),
@@ -72,14 +72,14 @@ def fact(spark, tables_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference(name, spark, fact, tables_dir):
+def test_report_matches_duckdb(name, spark, fact, tables_dir):
     report, sql, ordered = CASES[name]
     actual = report(fact).collect()
     expected = run(tables_dir, sql)
     assert_rows_match(actual, expected, ordered=ordered)
 
 
-def test_custom_slots_match_reference(spark, fact, tables_dir):
+def test_custom_slots_match_duckdb(spark, fact, tables_dir):
     slots = read_table(spark, tables_dir, "time_slots")
     actual = temporal.time_slot_distribution_custom(fact, slots).collect()
     expected = run(tables_dir, temporal.TIME_SLOT_DISTRIBUTION_CUSTOM_SQL)
