@@ -1,7 +1,7 @@
 """Small builders for the DuckDB SQL kept beside each report.
 
 DuckDB rounds doubles in binary; these cast to a wide decimal first so that the expected answers
-rounds half up on the decimal value, as the reports do.
+round half up on the decimal value, as the reports do.
 """
 
 from __future__ import annotations
