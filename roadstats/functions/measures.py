@@ -45,11 +45,6 @@ def percent(part: Column, whole: Column, scale: int = 2) -> Column:
     return F.round(ratio, scale).cast("double")
 
 
-def count_where(cond: Column) -> Column:
-    """Rows where `cond` is true; NULL conditions do not count."""
-    return F.count_if(cond)
-
-
 def rate(cond: Column, scale: int = 2) -> Column:
     """Share of the group's rows (NULLs in the denominator) where `cond` holds, in percent."""
     return percent(F.count_if(cond), F.count(F.lit(1)), scale)

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, `spark.checkpoint.dir`.
 
-    Jobs never pick a machine-local folder themselves: on a cluster this setting names
-    storage every executor can reach.
+    Jobs never pick a machine-local folder: on a cluster this setting names storage every
+    executor can reach. Only when the session leaves it unset is it set here, to a folder
+    under the warehouse directory (which is shared storage as well).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        root = warehouse_root(spark).rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -37,13 +36,3 @@ def warehouse_root(spark: SparkSession) -> str:
     """Root folder for stored tables, from `spark.sql.warehouse.dir`."""
     root = spark.conf.get("spark.sql.warehouse.dir")
     return root[len("file:"):] if root.startswith("file:") else root
-
-
-def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    """A checkpoint location for a named streaming query under the shared folder."""
-    return os.path.join(checkpoint_root(spark), "streams", name)
-
-
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the warehouse root for one run of a named job."""
-    return os.path.join(warehouse_root(spark), "roadstats_runs", f"{name}-{uuid.uuid4().hex[:12]}")
