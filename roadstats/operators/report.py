@@ -6,43 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, WEEKEND, WORKDAY, TrafficConfig
-from roadstats.functions.measures import approx_quantiles, distinct_count_row, merge_single_rows, rounded_mean
+from roadstats.functions.measures import merge_single_rows
 from roadstats.operators.distributions import congestion_distribution
-from roadstats.operators.stats import weekend_compare
-from roadstats.operators.temporal import peak_volume_hours
+from roadstats.operators.stats import basic_stats, weekend_compare
+from roadstats.operators.temporal import busiest_of, hourly_pattern
 
 
-def _headline_aggs(fact: DataFrame, cfg: TrafficConfig) -> DataFrame:
-    q = approx_quantiles("speed", (0.5, 0.95), cfg.percentile_accuracy)
-    figures = fact.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.min(F.to_date("dt")).alias("start_date"),
-        F.max(F.to_date("dt")).alias("end_date"),
-        rounded_mean("speed").alias("avg_speed"),
-        rounded_mean("exponent").alias("avg_exponent"),
-        q.alias("_q"),
-    ).select(
+def _figures(basic: DataFrame) -> DataFrame:
+    return basic.select(
         "total_records",
-        "start_date",
-        "end_date",
+        "total_blocks",
+        F.to_date("start_date").alias("start_date"),
+        F.to_date("end_date").alias("end_date"),
         "avg_speed",
         "avg_exponent",
-        F.col("_q")[0].alias("p50_speed"),
-        F.col("_q")[1].alias("p95_speed"),
+        "p50_speed",
+        "p95_speed",
     )
-    return figures, distinct_count_row(fact, "block_id", "total_blocks")
 
 
 def summary_report(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
-    """One nested row: size, date range, means, p50/p95 speed, level shares, busiest hours.
+    """One nested row: size, date range, means, p50/p95 speed, level shares, busiest hours."""
+    return summary_from(basic_stats(fact, cfg), congestion_distribution(fact), hourly_pattern(fact, cfg))
+
 
-    The two lists are built from already-aggregated results (five levels, five hours), so
-    `collect_list` only ever sees a handful of rows. Their order is made explicit by sorting
+def summary_from(basic: DataFrame, distribution: DataFrame, hourly: DataFrame, k_hours: int = 5) -> DataFrame:
+    """The summary document from a `basic_stats` row, the congestion distribution and the
+    hourly profile (computed or read back from stored results).
+
+    The two lists come from already-aggregated results (five levels, five hours), so
+    `collect_list` only ever sees a handful of rows; their order is made explicit by sorting
     on a struct whose first field is the ordering key. The one-row parts are merged without
     a join.
     """
-    figures, blocks = _headline_aggs(fact, cfg)
-    levels = congestion_distribution(fact).agg(
+    levels = distribution.agg(
         F.sort_array(
             F.collect_list(
                 F.struct(
@@ -56,7 +53,7 @@ def summary_report(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
         F.transform("_levels", lambda x: F.struct(x["level"].alias("level"), x["percentage"].alias("percentage")))
         .alias("congestion_distribution")
     )
-    hours = peak_volume_hours(fact, 5, cfg).agg(
+    hours = busiest_of(hourly, k_hours).agg(
         F.sort_array(
             F.collect_list(
                 F.struct(
@@ -70,9 +67,9 @@ def summary_report(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
         F.transform("_hours", lambda x: F.struct(x["hour"].alias("hour"), x["volume"].alias("volume")))
         .alias("peak_hours")
     )
-    return merge_single_rows(figures, blocks, levels, hours).select(
+    return merge_single_rows(_figures(basic), levels, hours).select(
         "total_records",
-        F.coalesce("total_blocks", F.lit(0)).alias("total_blocks"),
+        "total_blocks",
         F.struct(
             F.col("start_date").cast("string").alias("start"), F.col("end_date").cast("string").alias("end")
         ).alias("date_range"),
@@ -90,14 +87,18 @@ def summary_report(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
 def report_headline(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
     """The final report's figures as one flat row, with weekend and working-day mean speed
     (0 when that day type has no readings)."""
-    figures, blocks = _headline_aggs(fact, cfg)
-    days = weekend_compare(fact, cfg).agg(
+    return headline_from(basic_stats(fact, cfg), weekend_compare(fact, cfg))
+
+
+def headline_from(basic: DataFrame, compare: DataFrame) -> DataFrame:
+    """The headline row from a `basic_stats` row and the weekend comparison."""
+    days = compare.agg(
         F.max(F.when(F.col("day_type") == WEEKEND, F.col("avg_speed"))).alias("weekend_avg_speed"),
         F.max(F.when(F.col("day_type") == WORKDAY, F.col("avg_speed"))).alias("weekday_avg_speed"),
     )
-    return merge_single_rows(figures, blocks, days).select(
+    return merge_single_rows(_figures(basic), days).select(
         "total_records",
-        F.coalesce("total_blocks", F.lit(0)).alias("total_blocks"),
+        "total_blocks",
         F.col("start_date").cast("string").alias("start_date"),
         F.col("end_date").cast("string").alias("end_date"),
         "avg_speed",

@@ -116,7 +116,12 @@ BASIC_STATS_EXACT_SQL = with_fact_rows(
 
 def basic_stats_long(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
     """Eight headline statistics as (metric, value) rows, values as doubles."""
-    wide = basic_stats(fact, cfg).select(
+    return long_form(basic_stats(fact, cfg))
+
+
+def long_form(basic: DataFrame) -> DataFrame:
+    """The eight headline metrics of a `basic_stats` row as (metric, value) rows."""
+    wide = basic.select(
         *[
             F.col(src).cast("double").alias(dst)
             for src, dst in (

@@ -75,12 +75,22 @@ HOURLY_PATTERN_EXACT_SQL = with_fact_rows(
 
 def peak_volume_hours(fact: DataFrame, k: int = 5, cfg: TrafficConfig = DEFAULT) -> DataFrame:
     """The k hours with the most readings, with their full hourly profile."""
-    return hourly_pattern(fact, cfg).orderBy(F.col("traffic_volume").desc(), "hour").limit(k)
+    return busiest_of(hourly_pattern(fact, cfg), k)
 
 
 def peak_congestion_hours(fact: DataFrame, k: int = 5, cfg: TrafficConfig = DEFAULT) -> DataFrame:
     """The k hours with the lowest rounded mean speed, with their full hourly profile."""
-    return hourly_pattern(fact, cfg).orderBy(F.col("avg_speed").asc_nulls_last(), "hour").limit(k)
+    return slowest_of(hourly_pattern(fact, cfg), k)
+
+
+def busiest_of(hourly: DataFrame, k: int = 5) -> DataFrame:
+    """Top k rows of an hourly profile by volume, ties by hour."""
+    return hourly.orderBy(F.col("traffic_volume").desc(), "hour").limit(k)
+
+
+def slowest_of(hourly: DataFrame, k: int = 5) -> DataFrame:
+    """Top k rows of an hourly profile by lowest mean speed, ties by hour."""
+    return hourly.orderBy(F.col("avg_speed").asc_nulls_last(), "hour").limit(k)
 
 
 def weekday_pattern(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:

@@ -1,4 +1,11 @@
-"""The twelve numbered result tables, exported as tab-separated files with headers."""
+"""The numbered result tables, exported as tab-separated files with headers.
+
+Every published table is a projection of one of a few base reports (overview, congestion
+distribution, hourly, weekday and weekend profiles, block rankings, slots, speed bins,
+correlations). The base reports are computed once each, so a full export scans the fact
+table once per base report, and the rest (top-k hours, long-form statistics, labels) is
+derived from those small results.
+"""
 
 from __future__ import annotations
 
@@ -12,32 +19,54 @@ from roadstats.operators import blocks, distributions, stats, temporal
 from roadstats.sources.exports import export_tsv
 
 
+def base_reports(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str, DataFrame]:
+    """The reports every export derives from, by name."""
+    return {
+        "basic_stats": stats.basic_stats(fact, cfg),
+        "congestion_distribution": distributions.congestion_distribution(fact),
+        "hourly_pattern": temporal.hourly_pattern(fact, cfg),
+        "weekday_pattern": temporal.weekday_pattern(fact, cfg),
+        "congested_blocks": blocks.congested_blocks(fact, cfg=cfg),
+        "busy_blocks": blocks.busy_blocks(fact),
+        "weekend_compare": stats.weekend_compare(fact, cfg),
+        "time_slot_distribution": temporal.time_slot_distribution(fact),
+        "speed_histogram": distributions.speed_histogram(fact),
+        "correlations": stats.correlations(fact),
+    }
+
+
 def result_pack(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str, DataFrame]:
     """Published result tables by file name, with the published columns and labels."""
-    hourly = temporal.hourly_pattern(fact, cfg)
-    weekend = stats.weekend_compare(fact, cfg)
+    return result_pack_from(base_reports(fact, cfg))
+
+
+def result_pack_from(base: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Published result tables from base reports (computed or read back from storage)."""
+    hourly = base["hourly_pattern"]
     return {
-        "01_basic_stats": stats.basic_stats_long(fact, cfg),
-        "02_congestion_dist": distributions.congestion_distribution(fact).select(
-            "congestion_level", "record_count", "percentage", "avg_speed", "avg_exponent"
+        "01_basic_stats": stats.long_form(base["basic_stats"]),
+        "02_congestion_dist": base["congestion_distribution"]
+        .orderBy(F.col("record_count").desc(), "congestion_level")
+        .select("congestion_level", "record_count", "percentage", "avg_speed", "avg_exponent"),
+        "03_hourly_pattern": hourly.orderBy("hour").select(
+            "hour", "traffic_volume", "avg_speed", "avg_exponent", "avg_go_time"
         ),
-        "03_hourly_pattern": hourly.select("hour", "traffic_volume", "avg_speed", "avg_exponent", "avg_go_time"),
-        "04_top_congested_hours": temporal.peak_congestion_hours(fact, 5, cfg).select(
+        "04_top_congested_hours": temporal.slowest_of(hourly).select(
             "hour", "traffic_volume", "avg_speed", "avg_exponent"
         ),
-        "05_top_busy_hours": temporal.peak_volume_hours(fact, 5, cfg).select("hour", "traffic_volume", "avg_speed"),
-        "06_weekday_pattern": temporal.weekday_pattern(fact, cfg).select(
+        "05_top_busy_hours": temporal.busiest_of(hourly).select("hour", "traffic_volume", "avg_speed"),
+        "06_weekday_pattern": base["weekday_pattern"].orderBy("weekday").select(
             "weekday_name",
             "traffic_volume",
             "avg_speed",
             "avg_exponent",
             F.col("heavy_congestion_rate").alias("severe_congestion_rate"),
         ),
-        "07_top_congested_blocks": blocks.congested_blocks(fact, cfg=cfg).select(
-            "block_id", "record_count", "avg_speed", "avg_exponent", "avg_go_time"
-        ),
-        "08_top_busy_blocks": blocks.busy_blocks(fact),
-        "09_weekend_compare": weekend.select(
+        "07_top_congested_blocks": base["congested_blocks"]
+        .orderBy(F.col("avg_exponent").desc_nulls_last(), "block_id")
+        .select("block_id", "record_count", "avg_speed", "avg_exponent", "avg_go_time"),
+        "08_top_busy_blocks": base["busy_blocks"].orderBy(F.col("record_count").desc(), "block_id"),
+        "09_weekend_compare": base["weekend_compare"].select(
             F.when(F.col("day_type") == WEEKEND, F.lit("Weekend")).otherwise(F.lit("Weekday")).alias("day_type"),
             F.col("total_records").alias("traffic_volume"),
             "avg_speed",
@@ -45,29 +74,38 @@ def result_pack(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str, Data
             "avg_go_time",
             F.col("heavy_congestion_rate").alias("severe_congestion_rate"),
         ),
-        "10_time_slot_stats": temporal.time_slot_distribution(fact).select(
+        "10_time_slot_stats": base["time_slot_distribution"].select(
             "time_slot",
             F.col("record_count").alias("traffic_volume"),
             "percentage",
             "avg_speed",
             "avg_exponent",
         ),
-        "11_speed_distribution": distributions.speed_histogram(fact).select(
+        "11_speed_distribution": base["speed_histogram"].select(
             F.regexp_replace("speed_range", " km/h$", "").alias("speed_range"), "count", "percentage"
         ),
-        "12_correlation": stats.correlations(fact).select(
+        "12_correlation": base["correlations"].select(
             "speed_exponent_corr", "speed_gotime_corr", "exponent_gotime_corr"
         ),
     }
 
 
 def result_pack_export(
-    spark: SparkSession, fact: DataFrame, out_dir: str, cfg: TrafficConfig = DEFAULT
+    spark: SparkSession,
+    fact: DataFrame | None,
+    out_dir: str,
+    cfg: TrafficConfig = DEFAULT,
+    base: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Write each result table to `out_dir/<file_name>` (tab-separated, one header line),
-    replacing earlier exports, and list (file_name, row_count) counted from the written files."""
+    replacing earlier exports, and list (file_name, row_count) counted from the written files.
+
+    Pass `base` (for example base reports read back from storage) to derive the tables from
+    them instead of computing them from `fact`.
+    """
+    tables = result_pack_from(base) if base is not None else result_pack(fact, cfg)
     counts = []
-    for name, df in result_pack(fact, cfg).items():
+    for name, df in tables.items():
         path = os.path.join(out_dir, name)
         export_tsv(df, path)
         counts.append(

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, TrafficConfig
 from roadstats.functions.clean import build_fact
-from roadstats.operators import distributions, stats, temporal
 from roadstats.operators.marts import MARTS
-from roadstats.operators.report import summary_report
-from roadstats.plans.exports import result_pack_export
+from roadstats.operators.report import summary_from
+from roadstats.plans.exports import base_reports, result_pack_export
 from roadstats.sources.exports import export_csv, export_json, export_parquet
 from roadstats.sources.landed_csv import csv_rejects, parse_landed_lines
 from roadstats.sources.warehouse import (
@@ -61,41 +60,32 @@ def end_to_end_refresh(
 ) -> DataFrame:
     """Full refresh: warehouse build, then every analysis export over the stored fact table.
 
-    Writes Parquet results, CSV results, the JSON summary document and the numbered
-    tab-separated result pack under `export_dir`. Lists (output, kind, row_count).
+    Each base report is computed once from the stored fact table (column-pruned scans) and
+    written as Parquet; the CSV results, the JSON summary document and the numbered
+    tab-separated result pack are then derived from those small stored results, so the fact
+    table is not scanned again for them. Lists (output, kind, row_count).
     """
     tables = warehouse_build(
         spark, lines, warehouse_dir, os.path.join(export_dir, "quarantine"), cfg, database
     ).select(F.col("table_name").alias("output"), F.lit("table").alias("kind"), "row_count")
     fact = spark.table(f"{database}.dwd_traffic")
-    parquet_results = {
-        "hourly_pattern": temporal.hourly_pattern(fact, cfg),
-        "congestion_distribution": distributions.congestion_distribution(fact),
-        "weekday_pattern": temporal.weekday_pattern(fact, cfg),
-        "speed_histogram": distributions.speed_histogram(fact),
-        "time_slot_distribution": temporal.time_slot_distribution(fact),
-        "weekend_compare": stats.weekend_compare(fact, cfg),
-        "basic_stats": stats.basic_stats(fact, cfg),
-    }
-    for name, df in parquet_results.items():
-        export_parquet(df, os.path.join(export_dir, "parquet", name))
-    csv_results = {
-        "hourly_pattern": temporal.hourly_pattern(fact, cfg),
-        "congestion_distribution": distributions.congestion_distribution(fact),
-        "weekend_compare": stats.weekend_compare(fact, cfg),
-        "speed_histogram": distributions.speed_histogram(fact),
-    }
-    for name, df in csv_results.items():
-        export_csv(df, os.path.join(export_dir, "csv", name))
-    export_json(summary_report(fact, cfg), os.path.join(export_dir, "json", "summary_report"))
-    pack = result_pack_export(spark, fact, os.path.join(export_dir, "result_pack"), cfg).select(
+    stored = {}
+    for name, df in base_reports(fact, cfg).items():
+        path = os.path.join(export_dir, "parquet", name)
+        export_parquet(df, path)
+        stored[name] = spark.read.parquet(path)
+    for name in ("hourly_pattern", "congestion_distribution", "weekend_compare", "speed_histogram"):
+        export_csv(stored[name], os.path.join(export_dir, "csv", name))
+    summary = summary_from(stored["basic_stats"], stored["congestion_distribution"], stored["hourly_pattern"])
+    export_json(summary, os.path.join(export_dir, "json", "summary_report"))
+    pack = result_pack_export(spark, None, os.path.join(export_dir, "result_pack"), cfg, base=stored).select(
         F.col("file_name").alias("output"), F.lit("result_pack").alias("kind"), "row_count"
     )
     written = [
-        spark.read.parquet(os.path.join(export_dir, "parquet", name))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("output"), F.lit("parquet").alias("kind"), "row_count")
-        for name in parquet_results
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("output"), F.lit("parquet").alias("kind"), "row_count"
+        )
+        for name, df in stored.items()
     ]
     out = tables.unionByName(pack)
     for w in written:
