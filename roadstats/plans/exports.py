@@ -2,8 +2,8 @@
 
 Every published table is a projection of one of a few base reports (overview, congestion
 distribution, hourly, weekday and weekend profiles, block rankings, slots, speed bins,
-correlations). The base reports are computed once each, so a full export scans the fact
-table once per base report, and the rest (top-k hours, long-form statistics, labels) is
+correlations). The base reports come from two scans of the fact table
+(`roadstats.plans.profile`), and the rest (top-k hours, long-form statistics, labels) is
 derived from those small results.
 """
 
@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, WEEKEND, TrafficConfig
 from roadstats.operators import blocks, distributions, stats, temporal
+from roadstats.plans.profile import base_reports_from_profile
 from roadstats.sources.exports import export_tsv
 
 
 def base_reports(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str, DataFrame]:
-    """The reports every export derives from, by name."""
+    """The reports every export derives from, by name, from two scans of `fact`."""
+    return base_reports_from_profile(fact, cfg)
+
+
+def separate_base_reports(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str, DataFrame]:
+    """The same base reports, each from its own report function (one scan each)."""
     return {
         "basic_stats": stats.basic_stats(fact, cfg),
         "congestion_distribution": distributions.congestion_distribution(fact),
