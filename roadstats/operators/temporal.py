@@ -147,7 +147,8 @@ DAILY_TREND_SQL = with_fact_rows(
 )
 
 
-def _slot_order(slot: F.Column) -> F.Column:
+def slot_order(slot: F.Column) -> F.Column:
+    """Presentation order of the time slots: morning peak, evening peak, then off-peak."""
     return F.when(slot == MORNING_PEAK, 1).when(slot == EVENING_PEAK, 2).when(slot == OFF_PEAK, 9).otherwise(5)
 
 
@@ -167,7 +168,7 @@ def time_slot_distribution(fact: DataFrame) -> DataFrame:
             "avg_speed",
             "avg_exponent",
         )
-        .orderBy(_slot_order(F.col("time_slot")), "time_slot")
+        .orderBy(slot_order(F.col("time_slot")), "time_slot")
     )
 
 
@@ -297,7 +298,7 @@ def peak_period_profile(fact: DataFrame) -> DataFrame:
             round_half_up(F.try_divide(F.sum("s_speed"), F.sum("c_speed")), 2).alias("avg_speed"),
             round_half_up(F.try_divide(F.sum("s_exp"), F.sum("c_exp")), 2).alias("avg_exponent"),
         )
-        .orderBy(_slot_order(F.col("time_slot")), "time_slot")
+        .orderBy(slot_order(F.col("time_slot")), "time_slot")
     )
 
 

@@ -19,7 +19,7 @@ from roadstats.functions.measures import bin_index, merge_single_rows, pearson,
 from roadstats.operators.distributions import SPEED_BIN_EDGES, SPEED_BIN_LABELS
 from roadstats.operators.marts import day_type
 from roadstats.operators.stats import BASIC_STATS_COLUMNS, SPEED_QUANTILES
-from roadstats.operators.temporal import _slot_order
+from roadstats.operators.temporal import slot_order
 from roadstats.session import checkpointed
 
 _DIMS = ("congestion_level", "hour", "weekday", "weekday_name", "block_id", "is_weekend", "time_slot", "speed_bin")
@@ -195,7 +195,7 @@ def base_reports_from_profile(fact: DataFrame, cfg: TrafficConfig = DEFAULT) ->
         percent(F.col("n"), total).alias("percentage"),
         _mean("s_speed", "c_speed").alias("avg_speed"),
         _mean("s_exp", "c_exp").alias("avg_exponent"),
-    ).orderBy(_slot_order(F.col("time_slot")), "time_slot")
+    ).orderBy(slot_order(F.col("time_slot")), "time_slot")
 
     bins = part("speed_bin").select(
         "speed_bin",
