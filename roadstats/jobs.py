@@ -407,6 +407,18 @@ def stream_block_summary(spark, tables_dir):
     )
 
 
+def stream_fact_reload(spark, tables_dir):
+    """Load readings into a fact table, then stream the re-delivered batch into it, replacing
+    exactly the days it holds; returns the whole fact table afterwards."""
+    out, ck = _fresh(spark, "stream_fact_reload")
+    store.write_fact(_fact(spark, tables_dir), out)
+    deliveries = file_stream(
+        spark, tables_dir, RAW_SCHEMA, glob="redelivered_readings.parquet", max_files_per_trigger=1
+    )
+    streams.reload_days_stream(deliveries, out, ck).awaitTermination()
+    return store.read_fact(spark, out)
+
+
 def stream_ingest_pages(spark, tables_dir):
     """Stream landed API pages into a day-partitioned fact table; returns its rows."""
     out, ck = _fresh(spark, "stream_ingest_pages")

@@ -24,6 +24,7 @@ from roadstats.functions.clean import build_fact
 from roadstats.functions.measures import rounded_mean
 from roadstats.sources.api_pages import ingest_api_pages
 from roadstats.sources.landed_csv import csv_rejects, parse_landed_lines
+from roadstats.sources.warehouse import reload_fact_days
 
 
 def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
@@ -120,3 +121,21 @@ def block_summary(raw: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
         rounded_mean("speed").alias("avg_speed"),
         rounded_mean("exponent").alias("avg_exponent"),
     )
+
+
+def reload_days_stream(
+    deliveries: DataFrame, fact_path: str, checkpoint_dir: str, cfg: TrafficConfig = DEFAULT, once: bool = True
+) -> StreamingQuery:
+    """Replace the fact table's days present in each re-delivered batch as it lands.
+
+    `deliveries` is a file stream of raw readings read with one file per micro-batch
+    (`max_files_per_trigger=1`), each file being one complete re-delivery. Every micro-batch
+    is cleaned and written with dynamic partition overwrite, so exactly the days it holds are
+    replaced and all other days stay; a micro-batch replayed after a failure rewrites the same
+    days with the same rows.
+    """
+
+    def reload(batch: DataFrame, batch_id: int) -> None:
+        reload_fact_days(build_fact(batch, cfg), fact_path)
+
+    return _run(deliveries.writeStream.foreachBatch(reload), checkpoint_dir, once)

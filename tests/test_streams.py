@@ -100,3 +100,29 @@ def test_page_stream_builds_fact_rows(spark, scratch, tables_dir):
     got = read_fact(spark, out)
     expected = build_fact(ingest_api_pages(pages))
     assert_rows_match(got.collect(), expected.collect())
+
+
+def test_day_reload_stream_equals_batch_reload(spark, scratch, small_tables_dir):
+    from roadstats.functions.clean import event_time
+    from roadstats.sources import warehouse as store
+
+    base = _run_dir(scratch, "reload")
+    fact_path, land, ck = (os.path.join(base, x) for x in ("fact", "land", "ck"))
+    fact = fact_rows(spark, small_tables_dir)
+    store.write_fact(fact, fact_path)
+    batch = read_raw(spark, small_tables_dir, "redelivered_readings")
+    # Two deliveries: the re-delivered days split in two files, landing one after the other.
+    days = sorted({r.dt for r in fact_rows(spark, small_tables_dir, "redelivered_readings").select("dt").distinct().collect()})
+    first, second = set(days[: len(days) // 2]), set(days[len(days) // 2:])
+    staged = os.path.join(base, "staged")
+    batch_fact_dt = F.to_date(event_time(F.col("time_stamp"))).cast("string")
+    for name, part in (("a", first), ("b", second)):
+        batch.where(batch_fact_dt.isin(*part)).coalesce(1).write.parquet(os.path.join(staged, name))
+    for name in ("a", "b"):
+        _land(os.path.join(staged, name), land)
+        stream = file_stream(spark, land, RAW_SCHEMA, max_files_per_trigger=1)
+        streams.reload_days_stream(stream, fact_path, ck).awaitTermination()
+    redelivered = fact_rows(spark, small_tables_dir, "redelivered_readings")
+    expected = fact.where(~F.col("dt").isin(*days)).unionByName(redelivered.where(F.col("dt").isin(*days)))
+    got = store.read_fact(spark, fact_path)
+    assert_rows_match(got.collect(), expected.collect())
