@@ -176,6 +176,10 @@ def time_slot_distribution_custom(spark, tables_dir):
     return temporal.time_slot_distribution_custom(_fact(spark, tables_dir), read_table(spark, tables_dir, "time_slots"))
 
 
+def period_slot_profile(spark, tables_dir):
+    return temporal.period_slot_profile(_fact(spark, tables_dir))
+
+
 def quarter_hour_profile(spark, tables_dir):
     return temporal.quarter_hour_profile(_fact(spark, tables_dir))
 

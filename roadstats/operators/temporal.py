@@ -345,3 +345,33 @@ CONGESTION_LEVEL_BY_HOUR_SQL = with_fact_rows(
     f"{pct('count(*)', 'sum(count(*)) OVER (PARTITION BY hour)')} AS percentage, {r('avg(speed)')} AS avg_speed "
     "FROM fact GROUP BY 1, 2"
 )
+
+
+def period_slot_profile(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
+    """Per five-minute slot of the day (`period` 1..288): readings, mean speed and index.
+
+    The time-of-day profile for feeds whose timestamps carry only the day, where the slot
+    number is the only time of day. `slot_start` is the slot's local start as 'HH:mm'; rows
+    whose period is missing or out of range are left out.
+    """
+    minutes = (F.col("period") - 1) * 5
+    start = F.format_string("%02d:%02d", (minutes / 60).cast("int"), (minutes % 60).cast("int"))
+    return (
+        fact.where(F.col("period").between(1, cfg.periods_per_day))
+        .groupBy("period")
+        .agg(
+            F.count(F.lit(1)).alias("traffic_volume"),
+            rounded_mean("speed").alias("avg_speed"),
+            rounded_mean("exponent").alias("avg_exponent"),
+        )
+        .select("period", start.alias("slot_start"), "traffic_volume", "avg_speed", "avg_exponent")
+        .orderBy("period")
+    )
+
+
+PERIOD_SLOT_PROFILE_SQL = with_fact_rows(
+    "SELECT period, lpad(CAST((period - 1) * 5 // 60 AS VARCHAR), 2, '0') || ':' || "
+    "lpad(CAST((period - 1) * 5 % 60 AS VARCHAR), 2, '0') AS slot_start, count(*) AS traffic_volume, "
+    f"{r('avg(speed)')} AS avg_speed, {r('avg(exponent)')} AS avg_exponent "
+    "FROM fact WHERE period BETWEEN 1 AND 288 GROUP BY period"
+)

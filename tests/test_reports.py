@@ -36,6 +36,7 @@ CASES = {
     "speed_bands_5": (distributions.speed_bands_5, distributions.SPEED_BANDS_5_SQL, False),
     "exponent_histogram": (distributions.exponent_histogram, distributions.EXPONENT_HISTOGRAM_SQL, False),
     "hourly_pattern_exact": (temporal.hourly_pattern_exact, temporal.HOURLY_PATTERN_EXACT_SQL, False),
+    "period_slot_profile": (temporal.period_slot_profile, temporal.PERIOD_SLOT_PROFILE_SQL, True),
     "weekday_pattern": (temporal.weekday_pattern, temporal.WEEKDAY_PATTERN_SQL, False),
     "daily_trend": (temporal.daily_trend, temporal.DAILY_TREND_SQL, True),
     "time_slot_distribution": (temporal.time_slot_distribution, temporal.TIME_SLOT_DISTRIBUTION_SQL, False),
