@@ -245,6 +245,10 @@ def congestion_episodes(spark, tables_dir):
     return blocks.congestion_episodes(_fact(spark, tables_dir))
 
 
+def block_travel_time_reliability(spark, tables_dir):
+    return blocks.block_travel_time_reliability(_fact(spark, tables_dir))
+
+
 def block_speed_quantiles(spark, tables_dir):
     return blocks.block_speed_quantiles(_fact(spark, tables_dir))
 

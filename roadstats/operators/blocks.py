@@ -334,3 +334,27 @@ CONGESTION_EPISODES_SQL = with_fact_rows(
     "SELECT block_id, CAST(floor(epoch(event_time) / 300) AS BIGINT) AS slot, count(*) AS n, max(exponent) AS peak "
     "FROM fact WHERE exponent > 8 GROUP BY 1, 2)) GROUP BY block_id, run"
 )
+
+
+def block_travel_time_reliability(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
+    """Per block: mean, median and 95th percentile travel time and the buffer index.
+
+    The buffer index, (p95 - mean) / mean of the travel time, is the extra time a driver must
+    allow to arrive on time 19 times out of 20 (4 dp; NULL when the mean is 0). Percentiles
+    are observed values from one mergeable sketch per block and task; filled zero travel
+    times count as values, as in the other travel-time figures.
+    """
+    q = approx_quantiles("go_time", (0.5, 0.95), cfg.percentile_accuracy)
+    grouped = fact.groupBy("block_id").agg(
+        F.count(F.lit(1)).alias("total_records"),
+        F.avg("go_time").alias("_mean"),
+        q.alias("_q"),
+    )
+    return grouped.select(
+        "block_id",
+        "total_records",
+        round_half_up("_mean", 2).alias("avg_go_time"),
+        F.col("_q")[0].alias("p50_go_time"),
+        F.col("_q")[1].alias("p95_go_time"),
+        round_half_up(F.try_divide(F.col("_q")[1] - F.col("_mean"), F.col("_mean")), 4).alias("buffer_index"),
+    )

@@ -141,3 +141,17 @@ def test_one_pass_plans_scan_the_fact_table_once(spark, scratch, small_tables_di
     assert _scans(_grouped(fact, DEFAULT)) == 1
     plan = fact.select("hour").groupBy("hour").count()._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<hour:int>" in plan
+
+
+def test_travel_time_reliability_against_exact(spark, small_tables_dir):
+    fact = fact_rows(spark, small_tables_dir)
+    per_block = {}
+    for r in fact.select("block_id", "go_time").collect():
+        per_block.setdefault(r.block_id, []).append(r.go_time)
+    for r in blocks.block_travel_time_reliability(fact).collect():
+        values = per_block[r.block_id]
+        mean = sum(values) / len(values)
+        assert r.total_records == len(values) and abs(r.avg_go_time - round(mean, 2)) <= 0.005 + 1e-9
+        p50, p95 = nearest_rank(values, 0.5), nearest_rank(values, 0.95)
+        assert abs(r.p50_go_time - p50) <= 0.01 * p50 and abs(r.p95_go_time - p95) <= 0.01 * p95
+        assert abs(r.buffer_index - (r.p95_go_time - mean) / mean) <= 5e-5
