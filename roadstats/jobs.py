@@ -343,6 +343,11 @@ def reload_fact_days(spark, tables_dir):
     return spark.table("traffic.dwd_traffic_reloaded")
 
 
+def reload_audit(spark, tables_dir):
+    """Readings and means per re-delivered day and block, before and after the reload."""
+    return blocks.reload_audit(_fact(spark, tables_dir), fact_rows(spark, tables_dir, "redelivered_readings"))
+
+
 def fact_day_slice(spark, tables_dir, start: str = "2025-06-01", end: str = "2025-06-30"):
     """Store the fact table, then read only the day partitions of June 2025."""
     path = store.store_fact_table(spark, _fact(spark, tables_dir), warehouse_root(spark), table="dwd_traffic_slice")

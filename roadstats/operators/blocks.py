@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, EVENING_PEAK, MORNING_PEAK, OFF_PEAK, TrafficConfig
-from roadstats.functions.clean import with_fact_rows
+from roadstats.functions.clean import FACT_ROWS_SQL, with_fact_rows
 from roadstats.functions.measures import (
     approx_quantiles,
     dense_row_number,
@@ -358,3 +358,53 @@ def block_travel_time_reliability(fact: DataFrame, cfg: TrafficConfig = DEFAULT)
         F.col("_q")[1].alias("p95_go_time"),
         round_half_up(F.try_divide(F.col("_q")[1] - F.col("_mean"), F.col("_mean")), 4).alias("buffer_index"),
     )
+
+
+def reload_audit(loaded: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per re-delivered day and block: readings and means before and after a day reload.
+
+    `loaded` is the fact table before the reload, `batch` the re-delivered fact rows. Both
+    sides are reduced to one row per (day, block) before they meet, the loaded side only for
+    the batch's days (a semi join on the day), so the full outer join pairs small aggregates,
+    never fact rows. A block missing on one side has 0 readings and NULL means there.
+    """
+
+    def per_block_day(df: DataFrame, tag: str) -> DataFrame:
+        return df.groupBy("dt", "block_id").agg(
+            F.count(F.lit(1)).alias(f"readings_{tag}"),
+            F.avg("speed").alias(f"_speed_{tag}"),
+            F.avg("exponent").alias(f"_exp_{tag}"),
+        )
+
+    after = per_block_day(batch, "after")
+    days = after.select("dt").distinct()
+    before = per_block_day(loaded.join(days, "dt", "left_semi"), "before")
+    both = before.join(after, ["dt", "block_id"], "full")
+    return both.select(
+        "dt",
+        "block_id",
+        F.coalesce("readings_before", F.lit(0)).alias("readings_before"),
+        F.coalesce("readings_after", F.lit(0)).alias("readings_after"),
+        round_half_up("_speed_before", 2).alias("avg_speed_before"),
+        round_half_up("_speed_after", 2).alias("avg_speed_after"),
+        round_half_up(F.col("_speed_after") - F.col("_speed_before"), 2).alias("speed_change"),
+        round_half_up("_exp_before", 2).alias("avg_exponent_before"),
+        round_half_up("_exp_after", 2).alias("avg_exponent_after"),
+        round_half_up(F.col("_exp_after") - F.col("_exp_before"), 2).alias("exponent_change"),
+    )
+
+
+RELOAD_AUDIT_SQL = with_fact_rows(
+    "SELECT coalesce(b.dt, a.dt) AS dt, coalesce(b.block_id, a.block_id) AS block_id, "
+    "coalesce(b.n, 0) AS readings_before, coalesce(a.n, 0) AS readings_after, "
+    f"{r('b.s')} AS avg_speed_before, {r('a.s')} AS avg_speed_after, {r('a.s - b.s')} AS speed_change, "
+    f"{r('b.e')} AS avg_exponent_before, {r('a.e')} AS avg_exponent_after, {r('a.e - b.e')} AS exponent_change "
+    "FROM (SELECT dt, block_id, count(*) AS n, avg(speed) AS s, avg(exponent) AS e FROM fact "
+    "WHERE dt IN (SELECT dt FROM batch_fact) GROUP BY 1, 2) b "
+    "FULL JOIN (SELECT dt, block_id, count(*) AS n, avg(speed) AS s, avg(exponent) AS e FROM batch_fact "
+    "GROUP BY 1, 2) a ON a.dt = b.dt AND a.block_id = b.block_id"
+).replace(
+    "WITH fact AS (",
+    "WITH batch_fact AS (" + FACT_ROWS_SQL.replace("FROM readings", "FROM redelivered_readings") + "), fact AS (",
+    1,
+)

@@ -92,3 +92,8 @@ def test_one_pass_marts_equal_separate_marts(spark, fact):
     for name, build in marts.MARTS:
         assert built[name].columns == build(fact).columns, name
         assert_rows_match(built[name].collect(), build(fact).collect())
+
+
+def test_reload_audit_matches_duckdb(spark, fact, tables_dir):
+    batch = fact_rows(spark, tables_dir, "redelivered_readings")
+    assert_rows_match(blocks.reload_audit(fact, batch).collect(), run(tables_dir, blocks.RELOAD_AUDIT_SQL))
