@@ -180,6 +180,10 @@ def period_slot_profile(spark, tables_dir):
     return temporal.period_slot_profile(_fact(spark, tables_dir))
 
 
+def hourly_speed_quantiles(spark, tables_dir):
+    return temporal.hourly_speed_quantiles(_fact(spark, tables_dir))
+
+
 def quarter_hour_profile(spark, tables_dir):
     return temporal.quarter_hour_profile(_fact(spark, tables_dir))
 
@@ -249,6 +253,10 @@ def block_travel_time_reliability(spark, tables_dir):
     return blocks.block_travel_time_reliability(_fact(spark, tables_dir))
 
 
+def block_slow_share(spark, tables_dir):
+    return blocks.block_slow_share(_fact(spark, tables_dir))
+
+
 def block_speed_quantiles(spark, tables_dir):
     return blocks.block_speed_quantiles(_fact(spark, tables_dir))
 

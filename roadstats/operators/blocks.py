@@ -408,3 +408,28 @@ RELOAD_AUDIT_SQL = with_fact_rows(
     "WITH batch_fact AS (" + FACT_ROWS_SQL.replace("FROM readings", "FROM redelivered_readings") + "), fact AS (",
     1,
 )
+
+
+def block_slow_share(fact: DataFrame, factor: float = 1.5, cfg: TrafficConfig = DEFAULT) -> DataFrame:
+    """Per block: share of readings whose travel time exceeds `factor` times the block's
+    median travel time (approximate median, an observed value).
+
+    The readings are joined with one median per block without a broadcast hint: adaptive
+    execution broadcasts the medians only when their measured size is small, and otherwise
+    keeps a sort-merge join whose skewed partitions (a hot block) it splits.
+    """
+    medians = fact.groupBy("block_id").agg(
+        F.percentile_approx("go_time", 0.5, cfg.percentile_accuracy).alias("median_go_time")
+    )
+    joined = fact.select("block_id", "go_time").join(medians, "block_id")
+    counted = joined.groupBy("block_id", "median_go_time").agg(
+        F.count(F.lit(1)).alias("total_records"),
+        F.count_if(F.col("go_time") > F.col("median_go_time") * factor).alias("slow_count"),
+    )
+    return counted.select(
+        "block_id",
+        "total_records",
+        "median_go_time",
+        "slow_count",
+        percent(F.col("slow_count"), F.col("total_records")).alias("slow_share"),
+    )

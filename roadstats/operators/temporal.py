@@ -375,3 +375,21 @@ PERIOD_SLOT_PROFILE_SQL = with_fact_rows(
     f"{r('avg(speed)')} AS avg_speed, {r('avg(exponent)')} AS avg_exponent "
     "FROM fact WHERE period BETWEEN 1 AND 288 GROUP BY period"
 )
+
+
+def hourly_speed_quantiles(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
+    """Per hour of day: readings and approximate 5th, 50th and 95th percentile speed
+    (observed values), from one mergeable sketch per hour and task."""
+    q = F.percentile_approx("speed", [0.05, 0.5, 0.95], cfg.percentile_accuracy)
+    return (
+        fact.groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("traffic_volume"), q.alias("_q"))
+        .select(
+            "hour",
+            "traffic_volume",
+            F.col("_q")[0].alias("p05_speed"),
+            F.col("_q")[1].alias("p50_speed"),
+            F.col("_q")[2].alias("p95_speed"),
+        )
+        .orderBy("hour")
+    )

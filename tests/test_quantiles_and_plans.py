@@ -155,3 +155,30 @@ def test_travel_time_reliability_against_exact(spark, small_tables_dir):
         p50, p95 = nearest_rank(values, 0.5), nearest_rank(values, 0.95)
         assert abs(r.p50_go_time - p50) <= 0.01 * p50 and abs(r.p95_go_time - p95) <= 0.01 * p95
         assert abs(r.buffer_index - (r.p95_go_time - mean) / mean) <= 5e-5
+
+
+def test_slow_share_counts_against_its_medians(spark, small_tables_dir):
+    fact = fact_rows(spark, small_tables_dir)
+    per_block = {}
+    for r in fact.select("block_id", "go_time").collect():
+        per_block.setdefault(r.block_id, []).append(r.go_time)
+    rows = blocks.block_slow_share(fact).collect()
+    assert {r.block_id for r in rows} == set(per_block)
+    for r in rows:
+        values = per_block[r.block_id]
+        truth = nearest_rank(values, 0.5)
+        assert abs(r.median_go_time - truth) <= 0.01 * truth
+        slow = sum(1 for v in values if v > 1.5 * r.median_go_time)
+        assert (r.total_records, r.slow_count) == (len(values), slow)
+        assert r.slow_share == round(slow * 100 / len(values) + 1e-12, 2)
+
+
+def test_hourly_speed_quantiles_within_one_percent(spark, small_tables_dir):
+    fact = fact_rows(spark, small_tables_dir)
+    per_hour = {}
+    for r in fact.select("hour", "speed").collect():
+        per_hour.setdefault(r.hour, []).append(r.speed)
+    for r in temporal.hourly_speed_quantiles(fact).collect():
+        for col, q in (("p05_speed", 0.05), ("p50_speed", 0.5), ("p95_speed", 0.95)):
+            truth = nearest_rank(per_hour[r.hour], q)
+            assert abs(getattr(r, col) - truth) <= 0.01 * truth
