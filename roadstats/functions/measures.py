@@ -11,6 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadstats.session import checkpointed
 
@@ -191,9 +192,18 @@ def merge_single_rows(*frames: DataFrame) -> DataFrame:
 
     The rows are stacked (missing columns as NULL) and each column keeps its one non-null
     value; a column that is NULL in its own row stays NULL. The final aggregate sees one row
-    per frame, so it costs nothing whatever the frames were computed from.
+    per frame, so it costs nothing whatever the frames were computed from. Fixed-width
+    columns take `max`; strings, arrays and structs take the single element of their
+    `collect_list` (NULLs skipped), which keeps the merge a hash aggregation.
     """
     stacked = frames[0]
     for f in frames[1:]:
         stacked = stacked.unionByName(f, allowMissingColumns=True)
-    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+    fixed = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    picks = []
+    for field in stacked.schema.fields:
+        if isinstance(field.dataType, fixed):
+            picks.append(F.max(field.name).alias(field.name))
+        else:
+            picks.append(F.get(F.collect_list(field.name), 0).alias(field.name))
+    return stacked.agg(*picks)
