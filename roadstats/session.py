@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
+import uuid
+
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,6 +37,26 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` as Parquet in the shared checkpoint folder and return a DataFrame over it.
+
+    Like `checkpointed` it cuts the lineage, but the files are compressed and columnar, so a
+    later step reads only the columns it needs. The folder is removed when the program ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    atexit.register(_remove, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that `stored` made, if Spark's JVM still runs."""
+    with contextlib.suppress(Py4JError, OSError):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for stored tables, from `spark.sql.warehouse.dir`."""
     root = spark.conf.get("spark.sql.warehouse.dir")
