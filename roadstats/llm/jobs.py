@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from roadstats.llm.decontamination import leaked_documents
 from roadstats.llm.main_text import main_texts
 from roadstats.llm.mixing import mix_report
+from roadstats.llm.near_duplicates import near_duplicates
 from roadstats.llm.ppm import score_documents
 from roadstats.llm.quality import quality_report
+from roadstats.llm.repeated_bytes import without_repeats
+from roadstats.llm.repeated_words import without_later_copies
 from roadstats.llm.url_filter import url_report
 from roadstats.sources.tables import read_table
 
@@ -41,3 +44,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return leaked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document: 85 % of the shingles are shared."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)
+
+
+def later_copies_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without runs of 50 words that an earlier document has."""
+    return without_later_copies(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without strings of 400 bytes that occur more than once."""
+    return without_repeats(read_table(spark, tables_dir, "documents")).drop("kept_text", "text_hash")
