@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.llm.batches import bound_batches
 from roadstats.llm.hashing import prefix_sums, span_hash
 from roadstats.session import stored
 
@@ -72,6 +73,7 @@ def anchor_table(docs: DataFrame, values: Callable[[bytes], np.ndarray], length:
             columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
             yield pa.RecordBatch.from_arrays([*ids, *columns], ["doc", "text_hash", "start", "n", "edge", "context"])
 
+    bound_batches(docs.sparkSession)
     texts = docs.select(document_id().alias("doc"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
     return stored(texts.mapInArrow(work, ANCHORS))
 
@@ -100,4 +102,5 @@ def packed_texts(docs: DataFrame) -> DataFrame:
         packer = zstandard.ZstdCompressor(level=1)
         return pa.array([None if t is None else packer.compress(t) for t in texts.to_pylist()], pa.binary())
 
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", document_id().alias("doc"), F.xxhash64("text").alias("text_hash"), pack(F.col("text").cast("binary")).alias("packed"))

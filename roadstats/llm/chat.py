@@ -20,6 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.llm.batches import bound_batches
+
 #: Marks of the template. Each has a reserved id behind the vocabulary, in this order.
 START, BODY, END = "<|turn|>", "<|text|>", "<|end|>"
 MARKS = (START, BODY, END)
@@ -93,6 +95,7 @@ def format_conversations(turns: DataFrame, tokenizers: str) -> DataFrame:
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["conv_id", "turn_no", "ids", "loss", "formatted"]
             )
 
+    bound_batches(turns.sparkSession)
     filled = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = filled.repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text")
     return ordered.select("conv_id", "role", "text").mapInArrow(work, FORMATTED)

@@ -19,6 +19,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 
+from roadstats.llm.batches import bound_batches
 from roadstats.llm.layouts import ARTICLE_NAMES, OTHER_NAMES, labelled_pages
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -255,6 +256,7 @@ def extract(pages: list[str | None], model: BoostedTrees) -> list[str]:
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, its main text and the text's length in code points."""
+    bound_batches(pages.sparkSession)
     sent = pages.sparkSession.sparkContext.broadcast(main_text_model(pages.sparkSession))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.llm.batches import bound_batches
 from roadstats.llm.components import connected
 from roadstats.llm.hashing import mix, shingle_set
 from roadstats.session import stored
@@ -153,6 +154,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     shingle. Without words, or without text, a document is linked with nothing. Rows that
     share a doc_id are in one component; a row without doc_id has no component and is kept.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
     signed = stored(texts.mapInArrow(_sign, SIGNED))
     real = signed.where("n_shingles > 0 and doc_id is not null")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.llm.batches import bound_batches
 from roadstats.llm.hashing import word_hashes
 from roadstats.session import stored
 
@@ -165,6 +166,7 @@ def score_documents(docs: DataFrame, is_held_out: Column | None = None) -> DataF
     count, with one more kind for words never seen; `n_known` tokens occur in training. A null
     text is empty, and repeated rows are scored each on its own.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), (is_held_out if is_held_out is not None else held_out()).alias("held_out"))
     training = texts.where(~F.col("held_out"))
     counts = stored(training.select("text").mapInArrow(_count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")))

@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.llm.batches import bound_batches
 from roadstats.llm.hashing import SPACE, covered, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -91,9 +92,11 @@ def quality(text: Column, rules: CompressionBands = CompressionBands()) -> Colum
 
 def quality_report(docs: DataFrame, rules: CompressionBands = CompressionBands()) -> DataFrame:
     """One row per document: its id, the measures of its whole text, and the verdict."""
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", quality(F.col("text"), rules).alias("q")).select("doc_id", "q.*")
 
 
 def keep_good(docs: DataFrame, rules: CompressionBands = CompressionBands()) -> DataFrame:
     """The rows of `docs`, all columns as they are, whose text passes the rules."""
+    bound_batches(docs.sparkSession)
     return docs.where(quality(F.col("text"), rules)["kept"])

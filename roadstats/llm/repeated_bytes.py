@@ -26,7 +26,7 @@ from roadstats.session import stored
 
 RUN = 24
 #: Passages around one anchor that share a shard, and bytes that are sorted at once.
-SHARD_PASSAGES, SHARD_BYTES = 2048, 2_000_000
+SHARD_PASSAGES, SHARD_BYTES = 1024, 500_000
 #: Ranges of the string order in which the shards of a split anchor are merged.
 MERGE_RANGES = 1024
 
