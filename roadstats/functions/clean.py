@@ -55,6 +55,10 @@ def clamp_exponent(exponent: Column, lo: float = 0.0, hi: float = 10.0) -> Colum
     )
 
 
+#: Epoch milliseconds from the year 1 to the year 9999, a day short at each end.
+_TIME_RANGE = (-62_135_510_400_000, 253_402_214_400_000)
+
+
 def event_time(time_stamp: Column, tz: str = DEFAULT.tz) -> Column:
     """Local wall-clock time of epoch milliseconds, truncated to whole seconds.
 
@@ -62,8 +66,11 @@ def event_time(time_stamp: Column, tz: str = DEFAULT.tz) -> Column:
     microseconds are placed on a zone-less epoch, so the result does not depend on the session
     time zone. This is about three times cheaper per row than `convert_timezone` on a
     zone-less value, and gives the same wall-clock time (daylight-saving zones included).
+
+    An instant outside the years 1 to 9999, such as one in nanoseconds, has no local time: the
+    reading stays, with NULL in the columns that derive from it.
     """
-    seconds = F.floor(time_stamp / F.lit(1000))
+    seconds = F.when(time_stamp.between(*_TIME_RANGE), F.floor(time_stamp / F.lit(1000)))
     shifted = F.from_utc_timestamp(F.timestamp_seconds(seconds), tz)
     return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), F.expr(_EPOCH_NTZ))
 

@@ -9,6 +9,7 @@ the shared checkpoint folder (`spark.checkpoint.dir`).
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 import os
 import uuid
 
@@ -25,9 +26,9 @@ from roadstats.sources import landed_csv, warehouse as store
 from roadstats.sources.api_pages import ingest_api_pages as flatten_pages
 from roadstats.sources.api_pages import ingest_audit as audit_pages
 from roadstats.sources.exports import write_raw_csv
-from roadstats.sources.tables import fact_rows, read_raw, read_table
+from roadstats.sources.tables import fact_rows, read_raw, read_table, table_path
 from roadstats.streaming import jobs as streams
-from roadstats.streaming.sources import file_stream
+from roadstats.streaming.sources import table_stream
 
 LANDED_LINES_SCHEMA = T.StructType(
     [
@@ -46,10 +47,20 @@ def _out(spark: SparkSession, *parts: str) -> str:
     return os.path.join(warehouse_root(spark), *parts)
 
 
-def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
-    """Output and checkpoint folders for a new deployment of a streaming job."""
-    run = f"{name}-{uuid.uuid4().hex[:12]}"
-    return _out(spark, "roadstats_streams", run), os.path.join(checkpoint_root(spark), "streams", run)
+def _own(spark: SparkSession, name: str) -> str:
+    """A folder for what one run writes besides tables, so that runs don't disturb each other."""
+    return _out(spark, name, uuid.uuid4().hex)
+
+
+def _deployment(spark: SparkSession, name: str, tables_dir: str) -> tuple[str, str]:
+    """Output and progress folders of a streaming job over one input folder.
+
+    They are the same at every call, so a job that is called again resumes: it reads only the
+    files that are new. Both lie below one folder and can only be lost together.
+    """
+    source = hashlib.sha256(os.path.normpath(tables_dir).encode()).hexdigest()[:16]
+    root = os.path.join(checkpoint_root(spark), "streams", f"{name}-{source}")
+    return os.path.join(root, "output"), os.path.join(root, "progress")
 
 
 # Marts.
@@ -310,7 +321,7 @@ def raw_quality_report(spark, tables_dir):
 def load_raw_csv(spark, tables_dir):
     """Parse landed lines into traffic.ods_traffic, quarantining rejected lines."""
     lines = read_table(spark, tables_dir, "landed_lines")
-    return warehouse.load_raw_csv(spark, lines, warehouse_root(spark), _out(spark, "roadstats_quarantine", "csv"))
+    return warehouse.load_raw_csv(spark, lines, warehouse_root(spark), _own(spark, "roadstats_quarantine"))
 
 
 def csv_rejects(spark, tables_dir):
@@ -320,7 +331,7 @@ def csv_rejects(spark, tables_dir):
 def ingest_api_pages(spark, tables_dir):
     """Flatten landed API pages, land them as a raw CSV folder, return the typed rows."""
     raw = flatten_pages(read_table(spark, tables_dir, "api_pages"))
-    write_raw_csv(raw, _out(spark, "roadstats_landing", "api_pages_csv"))
+    write_raw_csv(raw, _own(spark, "roadstats_landing"))
     return raw
 
 
@@ -330,16 +341,15 @@ def ingest_audit(spark, tables_dir):
 
 def build_fact_table(spark, tables_dir):
     """Rebuild traffic.dwd_traffic (Parquet, partitioned by day) from readings."""
-    store.store_fact_table(spark, _fact(spark, tables_dir), warehouse_root(spark))
-    return spark.table("traffic.dwd_traffic")
+    return store.read_fact(spark, store.store_fact_table(spark, _fact(spark, tables_dir), warehouse_root(spark)))
 
 
 def build_fact_period_time(spark, tables_dir, cfg: TrafficConfig = DEFAULT):
     """Rebuild a fact table whose time of day comes from the five-minute period slot."""
     period_cfg = dataclasses.replace(cfg, period_minutes=5)
     fact = build_fact(read_raw(spark, tables_dir), period_cfg)
-    store.store_fact_table(spark, fact, warehouse_root(spark), table="dwd_traffic_period")
-    return spark.table("traffic.dwd_traffic_period")
+    path = store.store_fact_table(spark, fact, warehouse_root(spark), table="dwd_traffic_period")
+    return store.read_fact(spark, path)
 
 
 def reload_fact_days(spark, tables_dir):
@@ -348,7 +358,7 @@ def reload_fact_days(spark, tables_dir):
     path = store.store_fact_table(spark, _fact(spark, tables_dir), root, table="dwd_traffic_reloaded")
     store.reload_fact_days(fact_rows(spark, tables_dir, "redelivered_readings"), path)
     store.register_table(spark, "traffic.dwd_traffic_reloaded", path, FACT_SCHEMA, partitioned_by="dt")
-    return spark.table("traffic.dwd_traffic_reloaded")
+    return store.read_fact(spark, path)
 
 
 def reload_audit(spark, tables_dir):
@@ -368,22 +378,22 @@ def publish_marts(spark, tables_dir):
 
 def preview_mart(spark, tables_dir):
     """Publish the marts, then show the first 20 blocks of the stored block mart."""
-    store.publish_marts(spark, _fact(spark, tables_dir), warehouse_root(spark))
-    return store.preview_mart(spark)
+    marts_at = store.store_marts(spark, _fact(spark, tables_dir), warehouse_root(spark))
+    return store.preview_mart(spark, marts_at["ads_block_comprehensive"])
 
 
 def warehouse_build(spark, tables_dir):
     lines = read_table(spark, tables_dir, "landed_lines")
-    return warehouse.warehouse_build(spark, lines, warehouse_root(spark), _out(spark, "roadstats_quarantine", "build"))
+    return warehouse.warehouse_build(spark, lines, warehouse_root(spark), _own(spark, "roadstats_quarantine"))
 
 
 def end_to_end_refresh(spark, tables_dir):
     lines = read_table(spark, tables_dir, "landed_lines")
-    return warehouse.end_to_end_refresh(spark, lines, warehouse_root(spark), _out(spark, "roadstats_exports"))
+    return warehouse.end_to_end_refresh(spark, lines, warehouse_root(spark), _own(spark, "roadstats_exports"))
 
 
 def result_pack_export(spark, tables_dir):
-    return exports.result_pack_export(spark, _fact(spark, tables_dir), _out(spark, "roadstats_exports", "result_pack"))
+    return exports.result_pack_export(spark, _fact(spark, tables_dir), _own(spark, "roadstats_exports"))
 
 
 def dashboard_datasets(spark, tables_dir):
@@ -393,26 +403,26 @@ def dashboard_datasets(spark, tables_dir):
 # Streams.
 def incremental_csv_load(spark, tables_dir):
     """Stream landed lines into the raw table (exactly once per file); returns the raw rows."""
-    out, ck = _fresh(spark, "incremental_csv_load")
-    lines = file_stream(spark, tables_dir, LANDED_LINES_SCHEMA, glob="landed_lines.parquet")
+    out, ck = _deployment(spark, "incremental_csv_load", tables_dir)
+    lines = table_stream(spark, table_path(tables_dir, "landed_lines"), LANDED_LINES_SCHEMA)
     for q in streams.incremental_csv_load(lines, os.path.join(out, "raw"), os.path.join(out, "quarantine"), ck):
         q.awaitTermination()
     return spark.read.schema(RAW_SCHEMA).parquet(os.path.join(out, "raw"))
 
 
 def _readings_stream(spark, tables_dir, name="readings"):
-    return file_stream(spark, tables_dir, RAW_SCHEMA, glob=f"{name}.parquet")
+    return table_stream(spark, table_path(tables_dir, name), RAW_SCHEMA)
 
 
 def stream_hourly_volume(spark, tables_dir):
-    out, ck = _fresh(spark, "stream_hourly_volume")
+    out, ck = _deployment(spark, "stream_hourly_volume", tables_dir)
     summary = streams.hourly_volume_summary(_readings_stream(spark, tables_dir))
     streams.maintain_summary(summary, out, ck).awaitTermination()
     return streams.latest_summary(spark, out, ["hour"], ["hour", "total_records", "avg_speed", "avg_exponent"])
 
 
 def stream_daily_exponent(spark, tables_dir):
-    out, ck = _fresh(spark, "stream_daily_exponent")
+    out, ck = _deployment(spark, "stream_daily_exponent", tables_dir)
     raw = _readings_stream(spark, tables_dir).unionByName(_readings_stream(spark, tables_dir, "redelivered_readings"))
     streams.maintain_summary(streams.daily_exponent_summary(raw), out, ck).awaitTermination()
     return streams.latest_summary(
@@ -421,7 +431,7 @@ def stream_daily_exponent(spark, tables_dir):
 
 
 def stream_block_summary(spark, tables_dir):
-    out, ck = _fresh(spark, "stream_block_summary")
+    out, ck = _deployment(spark, "stream_block_summary", tables_dir)
     streams.maintain_summary(streams.block_summary(_readings_stream(spark, tables_dir)), out, ck).awaitTermination()
     return streams.latest_summary(
         spark, out, ["block_id"], ["block_id", "total_records", "avg_speed", "avg_exponent"]
@@ -431,19 +441,18 @@ def stream_block_summary(spark, tables_dir):
 def stream_fact_reload(spark, tables_dir):
     """Load readings into a fact table, then stream the re-delivered batch into it, replacing
     exactly the days it holds; returns the whole fact table afterwards."""
-    out, ck = _fresh(spark, "stream_fact_reload")
+    out = _own(spark, "roadstats_reloads")
     store.write_fact(_fact(spark, tables_dir), out)
-    deliveries = file_stream(
-        spark, tables_dir, RAW_SCHEMA, glob="redelivered_readings.parquet", max_files_per_trigger=1
-    )
-    streams.reload_days_stream(deliveries, out, ck).awaitTermination()
+    deliveries = _readings_stream(spark, tables_dir, "redelivered_readings")
+    progress = os.path.join(checkpoint_root(spark), "streams", os.path.basename(out))
+    streams.reload_days_stream(deliveries, out, progress).awaitTermination()
     return store.read_fact(spark, out)
 
 
 def stream_ingest_pages(spark, tables_dir):
     """Stream landed API pages into a day-partitioned fact table; returns its rows."""
-    out, ck = _fresh(spark, "stream_ingest_pages")
-    pages = file_stream(spark, tables_dir, API_PAGE_SCHEMA, glob="api_pages.parquet")
+    out, ck = _deployment(spark, "stream_ingest_pages", tables_dir)
+    pages = table_stream(spark, table_path(tables_dir, "api_pages"), API_PAGE_SCHEMA)
     streams.ingest_pages_stream(pages, out, ck).awaitTermination()
     return store.read_fact(spark, out)
 

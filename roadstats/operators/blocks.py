@@ -414,17 +414,16 @@ def block_slow_share(fact: DataFrame, factor: float = 1.5, cfg: TrafficConfig =
     """Per block: share of readings whose travel time exceeds `factor` times the block's
     median travel time (approximate median, an observed value).
 
-    The readings are joined with one median per block without a broadcast hint: adaptive
-    execution broadcasts the medians only when their measured size is small, and otherwise
-    keeps a sort-merge join whose skewed partitions (a hot block) it splits.
+    Readings are first counted per block and travel time, so the medians are joined with
+    those counts and a block with very many readings does not land in one task.
     """
     medians = fact.groupBy("block_id").agg(
         F.percentile_approx("go_time", 0.5, cfg.percentile_accuracy).alias("median_go_time")
     )
-    joined = fact.select("block_id", "go_time").join(medians, "block_id")
-    counted = joined.groupBy("block_id", "median_go_time").agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if(F.col("go_time") > F.col("median_go_time") * factor).alias("slow_count"),
+    times = fact.groupBy("block_id", "go_time").agg(F.count(F.lit(1)).alias("n"))
+    slow = F.when(F.col("go_time") > F.col("median_go_time") * factor, F.col("n")).otherwise(0)
+    counted = times.join(medians, "block_id").groupBy("block_id", "median_go_time").agg(
+        F.sum("n").alias("total_records"), F.sum(slow).alias("slow_count")
     )
     return counted.select(
         "block_id",

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, TrafficConfig
 from roadstats.functions.clean import build_fact
-from roadstats.operators.marts import MARTS
 from roadstats.operators.report import summary_from
 from roadstats.plans.exports import base_reports, result_pack_export
+from roadstats.schema import RAW_SCHEMA
 from roadstats.sources.exports import export_csv, export_json, export_parquet
 from roadstats.sources.landed_csv import csv_rejects, parse_landed_lines
 from roadstats.sources.warehouse import (
     DATABASE,
-    publish_marts,
     read_fact,
     store_fact_table,
+    store_marts,
     store_raw_table,
     table_counts,
 )
@@ -29,9 +29,9 @@ def load_raw_csv(
 ) -> DataFrame:
     """Parse landed lines into the typed raw table `database.ods_traffic` (recreated on each
     run) and write rejected lines to `quarantine_dir`. Returns the stored raw table."""
-    store_raw_table(spark, parse_landed_lines(lines), warehouse_dir, database=database)
+    path = store_raw_table(spark, parse_landed_lines(lines), warehouse_dir, database=database)
     csv_rejects(lines).write.mode("overwrite").parquet(quarantine_dir)
-    return spark.table(f"{database}.ods_traffic")
+    return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
 def warehouse_build(
@@ -44,10 +44,24 @@ def warehouse_build(
 ) -> DataFrame:
     """Register the landed files as the raw table, rebuild the fact table from it and
     publish the six marts over the stored fact table. Lists (table_name, row_count)."""
-    raw = load_raw_csv(spark, lines, warehouse_dir, quarantine_dir, database)
+    return table_counts(spark, build_tables(spark, lines, warehouse_dir, quarantine_dir, cfg, database))
+
+
+def build_tables(
+    spark: SparkSession,
+    lines: DataFrame,
+    warehouse_dir: str,
+    quarantine_dir: str,
+    cfg: TrafficConfig = DEFAULT,
+    database: str = DATABASE,
+) -> dict[str, str]:
+    """Rebuild every table of the warehouse from landed lines; returns the new folders."""
+    raw_path = store_raw_table(spark, parse_landed_lines(lines), warehouse_dir, database=database)
+    csv_rejects(lines).write.mode("overwrite").parquet(quarantine_dir)
+    raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path)
     fact_path = store_fact_table(spark, build_fact(raw, cfg), warehouse_dir, database=database)
-    publish_marts(spark, read_fact(spark, fact_path), warehouse_dir, database)
-    return table_counts(spark, ["ods_traffic", "dwd_traffic", *[n for n, _ in MARTS]], database)
+    marts = store_marts(spark, read_fact(spark, fact_path), warehouse_dir, database)
+    return {"ods_traffic": raw_path, "dwd_traffic": fact_path, **marts}
 
 
 def end_to_end_refresh(
@@ -65,16 +79,15 @@ def end_to_end_refresh(
     tab-separated result pack are then derived from those small stored results, so the fact
     table is not scanned again for them. Lists (output, kind, row_count).
     """
-    tables = warehouse_build(
-        spark, lines, warehouse_dir, os.path.join(export_dir, "quarantine"), cfg, database
-    ).select(F.col("table_name").alias("output"), F.lit("table").alias("kind"), "row_count")
-    fact = spark.table(f"{database}.dwd_traffic")
+    paths = build_tables(spark, lines, warehouse_dir, os.path.join(export_dir, "quarantine"), cfg, database)
+    tables = table_counts(spark, paths, "output").select("output", F.lit("table").alias("kind"), "row_count")
+    fact = read_fact(spark, paths["dwd_traffic"])
     stored = {}
     for name, df in base_reports(fact, cfg).items():
         path = os.path.join(export_dir, "parquet", name)
         export_parquet(df, path)
         stored[name] = spark.read.parquet(path)
-    for name in ("hourly_pattern", "congestion_distribution", "weekend_compare", "speed_histogram"):
+    for name in ("hourly_pattern", "congestion_distribution", "weekend_compare", "congested_blocks"):
         export_csv(stored[name], os.path.join(export_dir, "csv", name))
     summary = summary_from(stored["basic_stats"], stored["congestion_distribution"], stored["hourly_pattern"])
     export_json(summary, os.path.join(export_dir, "json", "summary_report"))

@@ -1,13 +1,16 @@
 """The `traffic` warehouse: raw table, day-partitioned fact table and summary marts.
 
-Tables are external Parquet tables at explicit locations, so the catalog entries can be
-dropped and recreated at every run without touching or orphaning data, whatever catalog
-the session uses.
+Every build writes a new version folder below the table's location and points the catalog
+entry at it only once the write has succeeded. A build never touches the files of another
+one, so builds can run side by side, and results read from an earlier version stay valid.
+Old versions are kept until the warehouse's owner removes them.
 """
 
 from __future__ import annotations
 
 import os
+import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +19,18 @@ from roadstats.operators.marts import MARTS, marts_in_one_pass
 from roadstats.schema import FACT_SCHEMA
 
 DATABASE = "traffic"
+_catalog = threading.Lock()
 
 
 def table_location(warehouse_dir: str, table: str, database: str = DATABASE) -> str:
     return os.path.join(warehouse_dir, f"{database}.db", table)
 
 
+def new_version(warehouse_dir: str, table: str, database: str = DATABASE) -> str:
+    """A folder for the next build of a table, which no other build uses."""
+    return os.path.join(table_location(warehouse_dir, table, database), f"version-{uuid.uuid4().hex}")
+
+
 def ensure_database(spark: SparkSession, database: str = DATABASE) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
@@ -33,13 +42,14 @@ def _ddl(schema) -> str:
 def register_table(
     spark: SparkSession, name: str, path: str, schema=None, partitioned_by: str | None = None
 ) -> None:
-    """Drop and recreate the catalog entry of an external Parquet table at `path`."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Point the catalog entry of an external Parquet table at `path`."""
     cols = f"({_ddl(schema)})" if schema is not None else ""
     part = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE {name} {cols} USING parquet {part} LOCATION '{path}'")
-    if partitioned_by:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    with _catalog:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} {cols} USING parquet {part} LOCATION '{path}'")
+        if partitioned_by:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
@@ -90,9 +100,10 @@ def read_fact(spark: SparkSession, path: str, start: str | None = None, end: str
 def store_fact_table(
     spark: SparkSession, fact: DataFrame, warehouse_dir: str, table: str = "dwd_traffic", database: str = DATABASE
 ) -> str:
-    """Rebuild the fact table and register it as `database.table`; returns its location."""
+    """Rebuild the fact table and register it as `database.table`; returns the new version's
+    folder."""
     ensure_database(spark, database)
-    path = table_location(warehouse_dir, table, database)
+    path = new_version(warehouse_dir, table, database)
     write_fact(fact, path)
     register_table(spark, f"{database}.{table}", path, FACT_SCHEMA, partitioned_by="dt")
     return path
@@ -101,35 +112,37 @@ def store_fact_table(
 def store_raw_table(
     spark: SparkSession, raw: DataFrame, warehouse_dir: str, table: str = "ods_traffic", database: str = DATABASE
 ) -> str:
-    """Write typed raw rows and (re)register them as `database.table`; returns the location."""
+    """Write typed raw rows and (re)register them as `database.table`; returns the new
+    version's folder."""
     ensure_database(spark, database)
-    path = table_location(warehouse_dir, table, database)
-    raw.write.mode("overwrite").parquet(path)
+    path = new_version(warehouse_dir, table, database)
+    raw.write.parquet(path)
     register_table(spark, f"{database}.{table}", path)
     return path
 
 
-def publish_marts(
-    spark: SparkSession, fact: DataFrame, warehouse_dir: str, database: str = DATABASE
-) -> DataFrame:
-    """Build the six marts over `fact` (one scan, see `marts_in_one_pass`), replace their
-    tables, and list (mart_name, row_count)."""
+def store_marts(spark: SparkSession, fact: DataFrame, warehouse_dir: str, database: str = DATABASE) -> dict[str, str]:
+    """Build the six marts over `fact` (one scan, see `marts_in_one_pass`) and replace their
+    tables; returns each mart's new folder."""
     ensure_database(spark, database)
-    built = marts_in_one_pass(fact)
+    built, paths = marts_in_one_pass(fact), {}
     for name, _ in MARTS:
-        path = table_location(warehouse_dir, name, database)
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        built[name].write.mode("overwrite").option("path", path).saveAsTable(f"{database}.{name}")
-    return table_counts(spark, [name for name, _ in MARTS], database, "mart_name")
+        paths[name] = new_version(warehouse_dir, name, database)
+        built[name].write.parquet(paths[name])
+        register_table(spark, f"{database}.{name}", paths[name], built[name].schema)
+    return paths
+
+
+def publish_marts(spark: SparkSession, fact: DataFrame, warehouse_dir: str, database: str = DATABASE) -> DataFrame:
+    """Replace the six mart tables and list (mart_name, row_count)."""
+    return table_counts(spark, store_marts(spark, fact, warehouse_dir, database), "mart_name")
 
 
-def table_counts(spark: SparkSession, tables: list[str], database: str = DATABASE, name_col: str = "table_name") -> DataFrame:
-    """(name, row_count) for stored tables, counted from the stored data."""
+def table_counts(spark: SparkSession, paths: dict[str, str], name_col: str = "table_name") -> DataFrame:
+    """(name, row_count) for stored tables given by their folders, counted from the data."""
     parts = [
-        spark.table(f"{database}.{t}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(t).alias(name_col), "row_count"
-        )
-        for t in tables
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(name_col), "row_count")
+        for name, path in paths.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -137,10 +150,10 @@ def table_counts(spark: SparkSession, tables: list[str], database: str = DATABAS
     return out
 
 
-def preview_mart(spark: SparkSession, database: str = DATABASE, n: int = 20) -> DataFrame:
-    """First `n` rows of the stored block mart in rank order."""
+def preview_mart(spark: SparkSession, path: str, n: int = 20) -> DataFrame:
+    """First `n` rows in rank order of the block mart stored at `path`."""
     return (
-        spark.table(f"{database}.ads_block_comprehensive")
+        spark.read.parquet(path)
         .where(F.col("rank_by_congestion") <= n)
         .orderBy("rank_by_congestion")
     )

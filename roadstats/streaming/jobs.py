@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -84,12 +84,8 @@ def maintain_summary(
 def latest_summary(spark: SparkSession, out_path: str, keys: list[str], columns: list[str]) -> DataFrame:
     """The current summary: for each key, its row from the latest batch that changed it."""
     changes = spark.read.parquet(out_path)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (
-        changes.withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") == 1)
-        .select(*columns)
-    )
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
+    return newest.select("row.*")
 
 
 def hourly_volume_summary(raw: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
@@ -128,9 +124,9 @@ def reload_days_stream(
 ) -> StreamingQuery:
     """Replace the fact table's days present in each re-delivered batch as it lands.
 
-    `deliveries` is a file stream of raw readings read with one file per micro-batch
-    (`max_files_per_trigger=1`), each file being one complete re-delivery. Every micro-batch
-    is cleaned and written with dynamic partition overwrite, so exactly the days it holds are
+    `deliveries` is a stream of raw readings whose micro-batches are whole re-deliveries: all
+    files of a delivery have landed before the trigger, and no limit on files per trigger
+    splits them. Every micro-batch is cleaned and written with dynamic partition overwrite, so exactly the days it holds are
     replaced and all other days stay; a micro-batch replayed after a failure rewrites the same
     days with the same rows.
     """

@@ -28,6 +28,15 @@ def file_stream(
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream of the files of a Parquet table, stored as one file or as a folder of files."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(at).isDirectory():
+        return file_stream(spark, path, schema)
+    return file_stream(spark, at.getParent().toString(), schema, glob=at.getName())
+
+
 def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed CSV text files as a stream of (file_name, line) rows."""
     reader = spark.readStream.format("text")

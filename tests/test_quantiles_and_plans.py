@@ -182,19 +182,3 @@ def test_hourly_speed_quantiles_within_one_percent(spark, small_tables_dir):
         for col, q in (("p05_speed", 0.05), ("p50_speed", 0.5), ("p95_speed", 0.95)):
             truth = nearest_rank(per_hour[r.hour], q)
             assert abs(getattr(r, col) - truth) <= 0.01 * truth
-
-
-def test_spread_only_for_inputs_with_few_splits(spark, scratch, tables_dir):
-    import os
-
-    from roadstats.sources.tables import read_raw, spread_over_cores
-
-    cores = spark.sparkContext.defaultParallelism
-    single = read_raw(spark, tables_dir)
-    assert "REPARTITION_BY_NUM" in single._jdf.queryExecution().executedPlan().toString()
-    # The same rows written as many files already give every core a split: no extra shuffle.
-    many = os.path.join(scratch, "many-splits")
-    single.repartition(cores * 2).write.mode("overwrite").parquet(many)
-    spread = spread_over_cores(spark.read.parquet(many), "block_id", "time_stamp")
-    assert "Exchange" not in spread._jdf.queryExecution().executedPlan().toString()
-    assert spread.count() == single.count()

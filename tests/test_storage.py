@@ -61,10 +61,11 @@ def test_publish_marts_replaces_tables(spark, scratch, small_tables_dir):
     wh = os.path.join(scratch, "wh-marts")
     fact = fact_rows(spark, small_tables_dir)
     for _ in range(2):
-        counts = {r.mart_name: r.row_count for r in store.publish_marts(spark, fact, wh).collect()}
+        paths = store.store_marts(spark, fact, wh)
+    counts = {r.mart_name: r.row_count for r in store.table_counts(spark, paths, "mart_name").collect()}
     assert counts["ads_peak_hour_analysis"] == 1
     assert counts["ads_hourly_detailed"] == fact.select("hour").distinct().count()
-    preview = store.preview_mart(spark).collect()
+    preview = store.preview_mart(spark, paths["ads_block_comprehensive"]).collect()
     assert [r.rank_by_congestion for r in preview] == list(range(1, min(20, counts["ads_block_comprehensive"]) + 1))
 
 
