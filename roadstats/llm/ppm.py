@@ -113,7 +113,7 @@ def _predict(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
     unseen = np.where(seen > 0, 0, shorter)
     rest = unseen.sum(1, keepdims=True)
-    escape = np.where(rest > 0, kinds, 0)
+    escape = np.where(rest > 0, np.maximum(kinds, 1), 0)
     return seen / (total + escape) + unseen * (escape / (total + escape) / np.where(rest > 0, rest, 1))
 
 
