@@ -132,7 +132,7 @@ def _links(docs: DataFrame, members: DataFrame, is_query: str, percent: int) ->
     queries = members.where(is_query)
     sizes = queries.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("all"))
     parts = F.ceil(F.greatest(F.col("n") / (2 * PIVOTS), F.col("all") / (2 * BLOCK_SHINGLES))).cast("int")
-    split = sizes.select("cluster", parts.alias("parts"))
+    split = stored(sizes.select("cluster", parts.alias("parts")))
     dealt = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(5)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     with_parts = members.join(split, "cluster")
@@ -161,11 +161,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Documents with equal sets are one class; only its smallest id is compared further.
     classes = stored(real.groupBy("same", "n_shingles").agg(F.min(F.struct("doc_id", "text_hash", "bands")).alias("r")).select("same", "n_shingles", "r.*"))
     banded = classes.select("doc_id", F.explode("bands").alias("key"))
-    buckets = banded.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Summaries are stored before they meet the rows they sum up: Spark then knows their size,
+    # and can split the rows of a frequent key over several tasks.
+    buckets = stored(banded.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
     met = banded.join(buckets, "key").where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     clusters = connected(met).select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"))
     members = classes.join(clusters, "doc_id").select("doc_id", "text_hash", "n_shingles", "cluster")
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("all"))
+    sizes = stored(members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("all")))
     coin = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     members = stored(
         members.join(sizes, "cluster").select(

@@ -150,7 +150,9 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """Strings of `length` bytes that start at more than one place of the corpus, as runs
     (doc, text_hash, start, n) of consecutive starts."""
     found = anchor_table(docs, _byte_values, length, RUN)
-    edges = (
+    # Stored before it meets the anchors: Spark then knows its size, and can split the rows of
+    # a frequent edge over several tasks.
+    edges = stored(
         found.groupBy("edge")
         .agg(F.count("*").alias("times"), F.min("context").alias("c1"), F.max("context").alias("c2"))
         .where("times > 1")
@@ -163,7 +165,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     passages = stored(branching.groupBy("edge", "context").agg(F.count("*").alias("copies"), F.min(place).alias("at")))
     copied = branching.join(passages.where("copies > 1").select("context"), "context", "left_semi").select("doc", "text_hash", "start", "n")
 
-    parts = passages.groupBy("edge").agg(F.ceil(F.count("*") / SHARD_PASSAGES).cast("int").alias("parts"))
+    parts = stored(passages.groupBy("edge").agg(F.ceil(F.count("*") / SHARD_PASSAGES).cast("int").alias("parts")))
     shards = passages.join(parts, "edge").select("edge", "parts", F.pmod("context", "parts").cast("int").alias("part"), "copies", "at.*")
     sorted_strings = stored(_sorted_shards(docs, shards, length))
     inside = sorted_strings.where("doc is not null").select("doc", "text_hash", "start", "n")

@@ -28,7 +28,9 @@ def later_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """Windows of `length` words that also start in a document with a smaller doc_id, as runs
     (doc, text_hash, start, n) of consecutive windows."""
     found = anchor_table(docs, word_hashes, length, RUN)
-    edges = (
+    # Summaries are stored before they meet the rows they sum up: Spark then knows their size,
+    # and can split the rows of a frequent key over several tasks.
+    edges = stored(
         found.groupBy("edge")
         .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min("context").alias("c1"), F.max("context").alias("c2"))
         .where("first < last")
@@ -37,12 +39,12 @@ def later_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     repeated = stored(found.join(edges, "edge"))
     straight = repeated.where("not branches and doc > first").select("doc", "text_hash", "start", "n")
     branching = repeated.where("branches").drop("first")
-    contexts = branching.groupBy("context").agg(F.min("doc").alias("first"))
+    contexts = stored(branching.groupBy("context").agg(F.min("doc").alias("first")))
     placed = stored(branching.join(contexts, "context").select("doc", "text_hash", "start", "n", "first"))
     whole = placed.where("doc > first").select("doc", "text_hash", "start", "n")
     # One document per passage is left, whose windows may lie in other passages as well.
     windows = stored(_windows(docs, placed.where("doc = first"), length))
-    firsts = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("window", "first")
+    firsts = stored(windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("window", "first"))
     single = windows.join(firsts, "window").where("doc > first").select("doc", "text_hash", "start", F.lit(1).alias("n"))
     return straight.unionByName(whole).unionByName(single)
 
