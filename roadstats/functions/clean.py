@@ -7,6 +7,8 @@ and Catalyst pushes the two not-null checks into the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,8 +106,9 @@ def congestion_level(exponent: Column) -> Column:
     return expr.otherwise(F.lit(CONGESTION_LEVELS[-1]))
 
 
-def normalize_raw(raw: DataFrame) -> DataFrame:
-    """Raw readings with ids trimmed and NaN as NULL; missing ids become NULL."""
+def normalize_raw(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw readings with ids trimmed and NaN as NULL; missing ids become NULL. Columns named in
+    `keep` follow as they are."""
     return raw.select(
         missing_to_null(F.col("block_id")).alias("block_id"),
         nan_to_null(F.col("speed").cast("double")).alias("speed"),
@@ -114,16 +117,18 @@ def normalize_raw(raw: DataFrame) -> DataFrame:
         F.col("period").cast("int").alias("period"),
         nan_to_null(F.col("exponent").cast("double")).alias("exponent"),
         nan_to_null(F.col("go_time").cast("double")).alias("go_time"),
+        *keep,
     )
 
 
-def build_fact(raw: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
+def build_fact(raw: DataFrame, cfg: TrafficConfig = DEFAULT, keep: Sequence[str] = ()) -> DataFrame:
     """Clean raw readings into fact rows.
 
     Rows without a block id or timestamp are dropped; every other raw row gives exactly one
     fact row (repeats stay). See `roadstats.schema.FACT_SCHEMA` for the columns.
+    Columns of `raw` named in `keep` follow them unchanged.
     """
-    r = normalize_raw(raw).where(F.col("block_id").isNotNull() & F.col("time_stamp").isNotNull())
+    r = normalize_raw(raw, keep).where(F.col("block_id").isNotNull() & F.col("time_stamp").isNotNull())
     local = event_time(F.col("time_stamp"), cfg.tz)
     if cfg.period_minutes:
         local = event_time_from_period(local, F.col("period"), cfg.period_minutes, cfg.periods_per_day)
@@ -136,6 +141,7 @@ def build_fact(raw: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
         fill_zero(F.col("go_time")).alias("go_time"),
         local.alias("event_time"),
         congestion_level(F.col("exponent")).alias("congestion_level"),
+        *keep,
     )
     et = F.col("event_time")
     weekday = F.dayofweek(et)
@@ -156,7 +162,8 @@ def build_fact(raw: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
         "congestion_level",
         F.floor(F.minute(et) / 15).cast("int").alias("quarter_hour"),
         F.to_date(et).cast("string").alias("dt"),
-    ).select(*FACT_COLUMNS)
+        *keep,
+    ).select(*FACT_COLUMNS, *keep)
 
 
 # DuckDB SQL over a `readings` view giving the same fact rows; tests compare against it.

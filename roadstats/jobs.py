@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 
 from roadstats.config import DEFAULT, TrafficConfig
 from roadstats.functions.clean import build_fact
-from roadstats.operators import adhoc, blocks, distributions, marts, quality, report, stats, temporal
-from roadstats.plans import dashboard, exports, warehouse
+from roadstats.operators import adhoc, blocks, cells, distributions, marts, quality, report, stats, temporal
+from roadstats.plans import dashboard, exports, feeds, warehouse
 from roadstats.schema import API_PAGE_SCHEMA, FACT_SCHEMA, RAW_SCHEMA
 from roadstats.session import checkpoint_root, warehouse_root
-from roadstats.sources import landed_csv, warehouse as store
+from roadstats.sources import api_pages, landed_csv, page_files, warehouse as store
 from roadstats.sources.api_pages import ingest_api_pages as flatten_pages
 from roadstats.sources.api_pages import ingest_audit as audit_pages
 from roadstats.sources.exports import write_raw_csv
@@ -272,6 +272,14 @@ def block_speed_quantiles(spark, tables_dir):
     return blocks.block_speed_quantiles(_fact(spark, tables_dir))
 
 
+def unusual_congestion(spark, tables_dir):
+    return cells.unusual_congestion(_fact(spark, tables_dir))
+
+
+def congestion_forecast(spark, tables_dir):
+    return cells.congestion_forecast(_fact(spark, tables_dir))
+
+
 # One-row statistics and reports.
 def basic_stats(spark, tables_dir):
     return stats.basic_stats(_fact(spark, tables_dir))
@@ -339,6 +347,41 @@ def ingest_audit(spark, tables_dir):
     return audit_pages(read_table(spark, tables_dir, "api_pages"))
 
 
+def consolidate_download_runs(spark, tables_dir):
+    """One raw copy of each source's overlapping runs; lists the pages to fetch again."""
+    pages = read_table(spark, tables_dir, "api_pages")
+    api_pages.pages_to_fetch_again(pages).write.parquet(_own(spark, "roadstats_refetch"))
+    return api_pages.consolidated_runs(pages)
+
+
+def land_page_files(spark, tables_dir):
+    """Append new page files to the raw CSV folder; returns the readings of all of them."""
+    files = read_table(spark, tables_dir, "page_files")
+    out, record = _deployment(spark, "land_page_files", tables_dir)
+    page_files.land_page_files(files, os.path.join(out, "raw"), os.path.join(out, "quarantine"), record)
+    return page_files.page_file_rows(files)
+
+
+def merged_fact_build(spark, tables_dir):
+    """Rebuild a fact table from all landed feeds, each reading once."""
+    feed = {
+        "readings": read_raw(spark, tables_dir),
+        "landed_lines": landed_csv.parse_landed_lines(read_table(spark, tables_dir, "landed_lines")),
+        "api_pages": flatten_pages(read_table(spark, tables_dir, "api_pages")),
+        "page_files": page_files.page_file_rows(read_table(spark, tables_dir, "page_files")),
+    }
+    fact = feeds.merged_fact(feed)
+    path = store.store_fact_table(spark, fact, warehouse_root(spark), table="dwd_traffic_merged")
+    return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
+
+
+def fact_history(spark, tables_dir):
+    """Store every version of every fact day across the re-deliveries."""
+    versions = feeds.fact_versions(_fact(spark, tables_dir), read_table(spark, tables_dir, "redeliveries"))
+    path = store.store_fact_table(spark, versions, warehouse_root(spark), table="dwd_traffic_history")
+    return spark.read.schema(versions.schema).parquet(path).select(*versions.columns)
+
+
 def build_fact_table(spark, tables_dir):
     """Rebuild traffic.dwd_traffic (Parquet, partitioned by day) from readings."""
     return store.read_fact(spark, store.store_fact_table(spark, _fact(spark, tables_dir), warehouse_root(spark)))
@@ -396,6 +439,10 @@ def result_pack_export(spark, tables_dir):
     return exports.result_pack_export(spark, _fact(spark, tables_dir), _own(spark, "roadstats_exports"))
 
 
+def analysis_exports(spark, tables_dir):
+    return exports.analysis_exports(spark, _fact(spark, tables_dir), _out(spark, "roadstats_analyses"))
+
+
 def dashboard_datasets(spark, tables_dir):
     return dashboard.dashboard_datasets(_fact(spark, tables_dir))
 

@@ -23,6 +23,7 @@ from roadstats.functions.measures import (
 )
 from roadstats.functions.sqltext import pct, r
 from roadstats.operators.marts import day_type
+from roadstats.session import stored
 
 
 def congested_blocks(
@@ -377,7 +378,8 @@ def reload_audit(loaded: DataFrame, batch: DataFrame) -> DataFrame:
         )
 
     after = per_block_day(batch, "after")
-    days = after.select("dt").distinct()
+    # Stored, so that Spark knows their size: few days are broadcast, and no reading is moved.
+    days = stored(after.select("dt").distinct())
     before = per_block_day(loaded.join(days, "dt", "left_semi"), "before")
     both = before.join(after, ["dt", "block_id"], "full")
     return both.select(

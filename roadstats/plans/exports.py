@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, WEEKEND, TrafficConfig
 from roadstats.operators import blocks, distributions, stats, temporal
+from roadstats.operators.report import summary_from
 from roadstats.plans.profile import base_reports_from_profile
-from roadstats.sources.exports import export_tsv
+from roadstats.sources.exports import export_csv, export_json, export_parquet, export_tsv
 
 
 def base_reports(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str, DataFrame]:
@@ -123,3 +124,35 @@ def result_pack_export(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+#: Names of the Parquet exports, with the report each one holds.
+PARQUET_EXPORTS = {
+    "spark_hourly_pattern": "hourly_pattern",
+    "spark_congestion_dist": "congestion_distribution",
+    "spark_weekday_pattern": "weekday_pattern",
+    "spark_congested_blocks": "congested_blocks",
+    "spark_busy_blocks": "busy_blocks",
+    "spark_time_slot_dist": "time_slot_distribution",
+    "spark_speed_dist": "speed_histogram",
+}
+CSV_EXPORTS = ("hourly_pattern", "congestion_distribution", "congested_blocks", "weekend_compare")
+
+
+def analysis_exports(spark: SparkSession, fact: DataFrame, out_dir: str, cfg: TrafficConfig = DEFAULT) -> DataFrame:
+    """Write the analyses for use outside Spark: seven Parquet results, the summary document
+    as JSON and four CSV files, each in `out_dir/<format>/<name>`, replacing earlier exports.
+
+    Lists (format, export_name, row_count). A report without rows is exported as well; its CSV
+    file is the header line alone.
+    """
+    base = base_reports(fact, cfg)
+    summary = summary_from(base["basic_stats"], base["congestion_distribution"], base["hourly_pattern"])
+    written = [("parquet", name, base[report], export_parquet) for name, report in PARQUET_EXPORTS.items()]
+    written += [("json", "summary_report", summary, export_json)]
+    written += [("csv", name, base[name], export_csv) for name in CSV_EXPORTS]
+    counts = []
+    for kind, name, df, export in written:
+        export(df, os.path.join(out_dir, kind, name))
+        counts.append((kind, name, df.count()))
+    return spark.createDataFrame(counts, "format string, export_name string, row_count bigint")

@@ -101,11 +101,11 @@ def store_fact_table(
     spark: SparkSession, fact: DataFrame, warehouse_dir: str, table: str = "dwd_traffic", database: str = DATABASE
 ) -> str:
     """Rebuild the fact table and register it as `database.table`; returns the new version's
-    folder."""
+    folder. `fact` may have more columns than a fact row."""
     ensure_database(spark, database)
     path = new_version(warehouse_dir, table, database)
     write_fact(fact, path)
-    register_table(spark, f"{database}.{table}", path, FACT_SCHEMA, partitioned_by="dt")
+    register_table(spark, f"{database}.{table}", path, fact.schema, partitioned_by="dt")
     return path
 
 
