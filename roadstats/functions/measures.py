@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadstats.session import checkpointed
+from roadstats.session import stored
 
 # Counts enter percentages as decimal(18,0): narrow enough that Spark keeps 16 decimals in the
 # quotient (wider operands make it cut the quotient to 6 decimals, and rounding that again can
@@ -106,12 +106,12 @@ def running_sum(
     The rows are range-partitioned on (partition, order), so no task holds more than one
     range even when a single group (or the whole table) is large. Per-range totals (a table
     of ranges x groups) give each range its starting offset. The range-partitioned frame is
-    checkpointed so that both uses see the same assignment of rows to ranges.
+    stored so that both uses see the same assignment of rows to ranges.
     `order` must be a total order within a group for the result to be deterministic.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = checkpointed(
+    ranged = stored(
         df.withColumn("_rs_v", value)
         .repartitionByRange(n, *[F.col(c) for c in partition], *order)
         .withColumn("_rs_pid", F.spark_partition_id())

@@ -449,12 +449,14 @@ def dashboard_datasets(spark, tables_dir):
 
 # Streams.
 def incremental_csv_load(spark, tables_dir):
-    """Stream landed lines into the raw table (exactly once per file); returns the raw rows."""
-    out, ck = _deployment(spark, "incremental_csv_load", tables_dir)
+    """Stream landed lines into traffic.ods_traffic_loads (exactly once per file); returns the
+    table's rows."""
+    out, ck = _deployment(spark, "csv_loads", tables_dir)
     lines = table_stream(spark, table_path(tables_dir, "landed_lines"), LANDED_LINES_SCHEMA)
     for q in streams.incremental_csv_load(lines, os.path.join(out, "raw"), os.path.join(out, "quarantine"), ck):
         q.awaitTermination()
-    return spark.read.schema(RAW_SCHEMA).parquet(os.path.join(out, "raw"))
+    store.register_loads(spark, "ods_traffic_loads", os.path.join(out, "raw"), RAW_SCHEMA)
+    return spark.read.schema(RAW_SCHEMA).parquet(os.path.join(out, "raw")).select(*RAW_SCHEMA.names)
 
 
 def _readings_stream(spark, tables_dir, name="readings"):
@@ -497,9 +499,11 @@ def stream_fact_reload(spark, tables_dir):
 
 
 def stream_ingest_pages(spark, tables_dir):
-    """Stream landed API pages into a day-partitioned fact table; returns its rows."""
-    out, ck = _deployment(spark, "stream_ingest_pages", tables_dir)
+    """Stream landed API pages into the day-partitioned traffic.dwd_traffic_loads; returns the
+    table's rows."""
+    out, ck = _deployment(spark, "page_loads", tables_dir)
     pages = table_stream(spark, table_path(tables_dir, "api_pages"), API_PAGE_SCHEMA)
     streams.ingest_pages_stream(pages, out, ck).awaitTermination()
+    store.register_loads(spark, "dwd_traffic_loads", out, FACT_SCHEMA, by_day=True)
     return store.read_fact(spark, out)
 

@@ -2,7 +2,7 @@
 
 The block key is skewed (one block may hold a large share of all rows). Every report here
 aggregates per block with map-side partial aggregation first, so the hot block contributes
-one partial row (or one percentile sketch) per task to the shuffle, not its raw rows.
+one partial row per task to the shuffle, not its raw rows.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from roadstats.config import DEFAULT, EVENING_PEAK, MORNING_PEAK, OFF_PEAK, TrafficConfig
 from roadstats.functions.clean import FACT_ROWS_SQL, with_fact_rows
 from roadstats.functions.measures import (
-    approx_quantiles,
     dense_row_number,
+    exact_quantiles,
     mean_where,
     percent,
     rate,
@@ -225,19 +225,15 @@ WEEKEND_COMPARE_BY_BLOCK_SQL = with_fact_rows(
 )
 
 
-def block_speed_quantiles(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
-    """Per block: rows and approximate 5th, 50th and 95th percentile speed (observed values).
+def block_speed_quantiles(fact: DataFrame) -> DataFrame:
+    """Per block: rows and 5th, 50th and 95th percentile speed (observed values).
 
-    One mergeable sketch per block and task answers all three quantiles.
+    Speeds are first counted per block and value, so a block with very many readings is
+    spread over many tasks; the quantiles are exact.
     """
-    q = approx_quantiles("speed", (0.05, 0.5, 0.95), cfg.percentile_accuracy)
-    return fact.groupBy("block_id").agg(F.count(F.lit(1)).alias("total_records"), q.alias("_q")).select(
-        "block_id",
-        "total_records",
-        F.col("_q")[0].alias("p05_speed"),
-        F.col("_q")[1].alias("p50_speed"),
-        F.col("_q")[2].alias("p95_speed"),
-    )
+    volumes = fact.groupBy("block_id").agg(F.count(F.lit(1)).alias("total_records"))
+    quantiles = exact_quantiles(fact, "speed", {"p05_speed": 0.05, "p50_speed": 0.5, "p95_speed": 0.95}, ["block_id"])
+    return volumes.join(quantiles, "block_id", "left").select("block_id", "total_records", "p05_speed", "p50_speed", "p95_speed")
 
 
 def block_hour_profile(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
@@ -337,27 +333,23 @@ CONGESTION_EPISODES_SQL = with_fact_rows(
 )
 
 
-def block_travel_time_reliability(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
+def block_travel_time_reliability(fact: DataFrame) -> DataFrame:
     """Per block: mean, median and 95th percentile travel time and the buffer index.
 
     The buffer index, (p95 - mean) / mean of the travel time, is the extra time a driver must
     allow to arrive on time 19 times out of 20 (4 dp; NULL when the mean is 0). Percentiles
-    are observed values from one mergeable sketch per block and task; filled zero travel
-    times count as values, as in the other travel-time figures.
+    are exact observed values; filled zero travel times count as values, as in the other
+    travel-time figures.
     """
-    q = approx_quantiles("go_time", (0.5, 0.95), cfg.percentile_accuracy)
-    grouped = fact.groupBy("block_id").agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.avg("go_time").alias("_mean"),
-        q.alias("_q"),
-    )
-    return grouped.select(
+    means = fact.groupBy("block_id").agg(F.count(F.lit(1)).alias("total_records"), F.avg("go_time").alias("_mean"))
+    quantiles = exact_quantiles(fact, "go_time", {"p50_go_time": 0.5, "p95_go_time": 0.95}, ["block_id"])
+    return means.join(quantiles, "block_id", "left").select(
         "block_id",
         "total_records",
         round_half_up("_mean", 2).alias("avg_go_time"),
-        F.col("_q")[0].alias("p50_go_time"),
-        F.col("_q")[1].alias("p95_go_time"),
-        round_half_up(F.try_divide(F.col("_q")[1] - F.col("_mean"), F.col("_mean")), 4).alias("buffer_index"),
+        "p50_go_time",
+        "p95_go_time",
+        round_half_up(F.try_divide(F.col("p95_go_time") - F.col("_mean"), F.col("_mean")), 4).alias("buffer_index"),
     )
 
 
@@ -412,16 +404,14 @@ RELOAD_AUDIT_SQL = with_fact_rows(
 )
 
 
-def block_slow_share(fact: DataFrame, factor: float = 1.5, cfg: TrafficConfig = DEFAULT) -> DataFrame:
+def block_slow_share(fact: DataFrame, factor: float = 1.5) -> DataFrame:
     """Per block: share of readings whose travel time exceeds `factor` times the block's
-    median travel time (approximate median, an observed value).
+    median travel time (an observed value).
 
     Readings are first counted per block and travel time, so the medians are joined with
     those counts and a block with very many readings does not land in one task.
     """
-    medians = fact.groupBy("block_id").agg(
-        F.percentile_approx("go_time", 0.5, cfg.percentile_accuracy).alias("median_go_time")
-    )
+    medians = exact_quantiles(fact, "go_time", {"median_go_time": 0.5}, ["block_id"])
     times = fact.groupBy("block_id", "go_time").agg(F.count(F.lit(1)).alias("n"))
     slow = F.when(F.col("go_time") > F.col("median_go_time") * factor, F.col("n")).otherwise(0)
     counted = times.join(medians, "block_id").groupBy("block_id", "median_go_time").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadstats.config import DEFAULT, MORNING_PEAK, WEEKEND, WORKDAY, TrafficConfig
 from roadstats.functions.clean import with_fact_rows
 from roadstats.functions.measures import dense_row_number, round_half_up, rounded_mean
-from roadstats.session import checkpointed
+from roadstats.session import stored
 from roadstats.functions.sqltext import r
 
 
@@ -154,7 +154,7 @@ def marts_in_one_pass(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str
     One aggregation with grouping sets (day, block, hour, day type, month, and the whole
     table) computes every sum, count and extreme the marts need; each row is expanded once
     per set inside its scan task and combined map-side before the only shuffle. The grouped
-    result (one row per group) is checkpointed and each mart is a cheap projection of it, so
+    result (one row per group) is stored and each mart is a cheap projection of it, so
     publishing all marts reads the fact table once instead of six times.
     """
     lo, hi = cfg.morning_peak
@@ -172,7 +172,7 @@ def marts_in_one_pass(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str
     )
     dims = ["dt", "block_id", "hour", "is_weekend", "month"]
     sets = [[d] for d in dims] + [[]]
-    grouped = checkpointed(
+    grouped = stored(
         prepared.groupingSets(sets, *dims).agg(
             F.grouping_id().alias("gid"),
             F.count(F.lit(1)).alias("n"),

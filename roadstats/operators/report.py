@@ -6,10 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, WEEKEND, WORKDAY, TrafficConfig
-from roadstats.functions.measures import merge_single_rows
-from roadstats.operators.distributions import congestion_distribution
-from roadstats.operators.stats import basic_stats, weekend_compare
-from roadstats.operators.temporal import busiest_of, hourly_pattern
+from roadstats.functions.measures import approx_quantiles, distinct_count_row, merge_single_rows, round_half_up, share_of_total
+from roadstats.operators.marts import day_type
+from roadstats.operators.temporal import busiest_of
+from roadstats.session import stored
+
+
+def _cells(fact: DataFrame) -> DataFrame:
+    """Counts and sums per block, hour, congestion level and day type: a few hundred rows per
+    block at most. Every figure of the reports but the percentiles comes from them, so the
+    readings are scanned once for all."""
+    return stored(
+        fact.groupBy("block_id", "hour", "congestion_level", "is_weekend").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("speed").alias("s_speed"),
+            F.count("speed").alias("c_speed"),
+            F.sum("exponent").alias("s_exponent"),
+            F.count("exponent").alias("c_exponent"),
+            F.min(F.to_date("dt")).alias("first_day"),
+            F.max(F.to_date("dt")).alias("last_day"),
+        )
+    )
+
+
+def _mean(measure: str) -> F.Column:
+    return round_half_up(F.try_divide(F.sum(f"s_{measure}"), F.sum(f"c_{measure}")), 2)
+
+
+def _basic(fact: DataFrame, cells: DataFrame, cfg: TrafficConfig) -> DataFrame:
+    """The reports' part of the `basic_stats` row."""
+    whole = cells.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total_records"),
+        F.min("first_day").alias("start_date"),
+        F.max("last_day").alias("end_date"),
+        _mean("speed").alias("avg_speed"),
+        _mean("exponent").alias("avg_exponent"),
+    )
+    speeds = fact.agg(approx_quantiles("speed", (0.5, 0.95), cfg.percentile_accuracy).alias("q"))
+    speeds = speeds.select(F.col("q")[0].alias("p50_speed"), F.col("q")[1].alias("p95_speed"))
+    return merge_single_rows(whole, distinct_count_row(cells, "block_id", "total_blocks"), speeds)
 
 
 def _figures(basic: DataFrame) -> DataFrame:
@@ -27,7 +62,11 @@ def _figures(basic: DataFrame) -> DataFrame:
 
 def summary_report(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
     """One nested row: size, date range, means, p50/p95 speed, level shares, busiest hours."""
-    return summary_from(basic_stats(fact, cfg), congestion_distribution(fact), hourly_pattern(fact, cfg))
+    cells = _cells(fact)
+    levels = cells.groupBy("congestion_level").agg(F.sum("n").alias("record_count"))
+    levels = levels.withColumn("percentage", share_of_total("record_count"))
+    hours = cells.groupBy("hour").agg(F.sum("n").alias("traffic_volume"))
+    return summary_from(_basic(fact, cells, cfg), levels, hours)
 
 
 def summary_from(basic: DataFrame, distribution: DataFrame, hourly: DataFrame, k_hours: int = 5) -> DataFrame:
@@ -87,7 +126,9 @@ def summary_from(basic: DataFrame, distribution: DataFrame, hourly: DataFrame, k
 def report_headline(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
     """The final report's figures as one flat row, with weekend and working-day mean speed
     (0 when that day type has no readings)."""
-    return headline_from(basic_stats(fact, cfg), weekend_compare(fact, cfg))
+    cells = _cells(fact)
+    days = cells.groupBy(day_type(F.col("is_weekend")).alias("day_type")).agg(_mean("speed").alias("avg_speed"))
+    return headline_from(_basic(fact, cells, cfg), days)
 
 
 def headline_from(basic: DataFrame, compare: DataFrame) -> DataFrame:

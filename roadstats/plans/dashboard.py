@@ -3,7 +3,7 @@
 All per-dimension figures come from a single aggregation with grouping sets: the fact table
 is scanned once, each row is expanded into one copy per grouping set inside the scan's task,
 and map-side partial aggregation shrinks the copies before the only shuffle. The grouped
-result (one row per group, bounded by blocks + days x 24 + a few hundred) is checkpointed and
+result (one row per group, bounded by blocks + days x 24 + a few hundred) is stored and
 sliced into the charts. Output is long ("tidy") format: one row per chart point.
 """
 
@@ -24,7 +24,7 @@ from roadstats.config import (
 )
 from roadstats.functions.measures import bin_index, pearson, percent, round_half_up
 from roadstats.operators.distributions import SPEED_BAND_5_EDGES, SPEED_BAND_5_LABELS
-from roadstats.session import checkpointed
+from roadstats.session import stored
 
 # Chart order of the dashboard.
 CHARTS = (
@@ -85,10 +85,6 @@ def _grouped(fact: DataFrame, cfg: TrafficConfig) -> DataFrame:
         F.sum("go_time").alias("s_go"),
         F.count("go_time").alias("c_go"),
         F.count_if(F.col("exponent") > cfg.heavy_exponent).alias("heavy"),
-        pearson("speed", "exponent").alias("r_se"),
-        pearson("speed", "go_time").alias("r_sg"),
-        pearson("exponent", "go_time").alias("r_eg"),
-        pearson("speed", "golen").alias("r_sl"),
     )
 
 
@@ -120,7 +116,7 @@ def _points(df: DataFrame, chart: str, position: F.Column, label: F.Column, seri
 def dashboard_datasets(fact: DataFrame, cfg: TrafficConfig = DEFAULT, k_hours: int = 5, k_blocks: int = 10,
                        min_block_records: int = 10000) -> DataFrame:
     """All twelve chart data sets as (chart, position, label, series, value) rows."""
-    g = checkpointed(_grouped(fact, cfg))
+    g = stored(_grouped(fact, cfg))
     # Every fact row falls in exactly one group of a dimension, so a dimension's counts sum
     # to the total and shares need no join with the grand total.
     total = F.sum("n").over(Window.partitionBy())
@@ -179,9 +175,11 @@ def dashboard_datasets(fact: DataFrame, cfg: TrafficConfig = DEFAULT, k_hours: i
     charts.append(_points(cells, "peak_period_profile", slot_pos, F.col("cell_slot"),
                           {"volume_per_hour": round_half_up(F.try_divide(F.col("n"), F.col("cells")), 2),
                            "avg_speed": _mean("s_speed", "c_speed"), "avg_exponent": _mean("s_exp", "c_exp")}))
-    charts.append(_points(part([]), "correlations", F.lit(0), F.lit("all"),
-                          {"speed_exponent_corr": F.col("r_se"), "speed_gotime_corr": F.col("r_sg"),
-                           "exponent_gotime_corr": F.col("r_eg"), "speed_golen_corr": F.col("r_sl")}))
+    # For the whole table only, so apart from the groups; without readings there is no chart.
+    pairs = {"speed_exponent_corr": ("speed", "exponent"), "speed_gotime_corr": ("speed", "go_time"),
+             "exponent_gotime_corr": ("exponent", "go_time"), "speed_golen_corr": ("speed", "golen")}
+    whole = fact.agg(F.count(F.lit(1)).alias("n"), *[pearson(x, y).alias(name) for name, (x, y) in pairs.items()])
+    charts.append(_points(whole.where("n > 0"), "correlations", F.lit(0), F.lit("all"), {name: F.col(name) for name in pairs}))
     month_pos = F.row_number().over(Window.orderBy("month"))
     charts.append(_points(part(["month"]), "monthly_trend", month_pos, F.col("month"),
                           {"total_records": F.col("n"), "avg_speed": _mean("s_speed", "c_speed"),

@@ -1,10 +1,11 @@
 """The base reports of the exports from two scans of the fact table.
 
 One aggregation with grouping sets (congestion level, hour, weekday, block, day type, time
-slot, speed bin, and the whole table) yields every count, sum, extreme and correlation the
-base reports need; a second, small pass builds the percentile sketches for each hour and for
+slot, speed bin, and the whole table) yields every count, sum and extreme the base
+reports need; a second, small pass builds the percentile sketches for each hour and for
 the whole table (kept out of the grouping sets so that no sketch is ever built per block).
-Both grouped results have one row per group and are checkpointed; every base report is then
+The correlations, needed for the whole table only, are an
+aggregate of their own. Both grouped results have one row per group and are stored; every base report is then
 a projection of them. The numbers equal those of the standalone reports in
 `roadstats.operators` (the percentiles within the sketch's accuracy).
 """
@@ -15,12 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, TrafficConfig
-from roadstats.functions.measures import bin_index, merge_single_rows, pearson, percent, round_half_up
+from roadstats.functions.measures import bin_index, merge_single_rows, percent, round_half_up
 from roadstats.operators.distributions import SPEED_BIN_EDGES, SPEED_BIN_LABELS
 from roadstats.operators.marts import day_type
-from roadstats.operators.stats import BASIC_STATS_COLUMNS, SPEED_QUANTILES
+from roadstats.operators.stats import BASIC_STATS_COLUMNS, SPEED_QUANTILES, correlations
 from roadstats.operators.temporal import slot_order
-from roadstats.session import checkpointed
+from roadstats.session import stored
 
 _DIMS = ("congestion_level", "hour", "weekday", "weekday_name", "block_id", "is_weekend", "time_slot", "speed_bin")
 _SETS = (
@@ -60,7 +61,7 @@ def base_reports_from_profile(fact: DataFrame, cfg: TrafficConfig = DEFAULT) ->
         F.when(hour.between(*cfg.morning_peak), F.col("speed")).alias("morning_speed"),
         F.when(hour.between(*cfg.evening_peak), F.col("speed")).alias("evening_speed"),
     )
-    g = checkpointed(
+    g = stored(
         prepared.groupingSets([list(s) for s in _SETS], *_DIMS).agg(
             F.grouping_id().alias("gid"),
             F.count(F.lit(1)).alias("n"),
@@ -83,13 +84,9 @@ def base_reports_from_profile(fact: DataFrame, cfg: TrafficConfig = DEFAULT) ->
             F.count("evening_speed").alias("c_evening"),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
-            pearson("speed", "exponent").alias("speed_exponent_corr"),
-            pearson("speed", "go_time").alias("speed_gotime_corr"),
-            pearson("exponent", "go_time").alias("exponent_gotime_corr"),
-            pearson("speed", "golen").alias("speed_golen_corr"),
         )
     )
-    sketches = checkpointed(
+    sketches = stored(
         fact.groupingSets([["hour"], []], "hour").agg(
             F.grouping_id().alias("gid"),
             F.percentile_approx("speed", list(SPEED_QUANTILES.values()), cfg.percentile_accuracy).alias("q"),
@@ -204,9 +201,6 @@ def base_reports_from_profile(fact: DataFrame, cfg: TrafficConfig = DEFAULT) ->
         percent(F.col("n"), total).alias("percentage"),
     ).orderBy("speed_bin").drop("speed_bin")
 
-    correlations = whole.select(
-        "speed_exponent_corr", "speed_gotime_corr", "exponent_gotime_corr", "speed_golen_corr"
-    )
     return {
         "basic_stats": basic,
         "congestion_distribution": levels,
@@ -217,5 +211,5 @@ def base_reports_from_profile(fact: DataFrame, cfg: TrafficConfig = DEFAULT) ->
         "weekend_compare": compare,
         "time_slot_distribution": slots,
         "speed_histogram": bins,
-        "correlations": correlations,
+        "correlations": correlations(fact),
     }

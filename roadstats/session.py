@@ -27,21 +27,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize `df` in the shared checkpoint folder and cut its lineage.
-
-    Used where a plan reads the same intermediate twice and both reads must agree, and to
-    keep a lost executor from forcing a recomputation from the raw scan.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def stored(df: DataFrame) -> DataFrame:
     """Write `df` as Parquet in the shared checkpoint folder and return a DataFrame over it.
 
-    Like `checkpointed` it cuts the lineage, but the files are compressed and columnar, so a
-    later step reads only the columns it needs. The folder is removed when the program ends.
+    Used where several results read the same intermediate and must agree on it. It cuts the
+    lineage, so a lost executor never forces a recomputation from the raw scan. The folder is
+    removed when the program ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadstats.operators.marts import MARTS, marts_in_one_pass
 from roadstats.schema import FACT_SCHEMA
@@ -52,6 +53,13 @@ def register_table(
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+def register_loads(spark: SparkSession, table: str, path: str, schema: StructType, by_day: bool = False, database: str = DATABASE) -> None:
+    """Register a table that streams append to, partitioned by load (and by day before it)."""
+    ensure_database(spark, database)
+    with_load = StructType([*schema.fields, StructField("load", StringType())])
+    register_table(spark, f"{database}.{table}", path, with_load, partitioned_by="dt, load" if by_day else "load")
+
+
 def write_fact(fact: DataFrame, path: str) -> None:
     """Full rebuild of the day-partitioned fact table at `path`.
 
@@ -87,9 +95,10 @@ def read_fact(spark: SparkSession, path: str, start: str | None = None, end: str
     """The fact table at `path`, optionally only days `start`..`end` (inclusive, yyyy-MM-dd).
 
     The explicit schema keeps `dt` a string; a range on `dt` becomes a partition filter, so
-    only the day folders in range are listed and read.
+    only the day folders in range are listed and read. A table that is also partitioned by
+    load is read whole.
     """
-    fact = spark.read.schema(FACT_SCHEMA).parquet(path)
+    fact = spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_SCHEMA.names)
     if start is not None:
         fact = fact.where(F.col("dt") >= start)
     if end is not None:

@@ -3,7 +3,9 @@
 Each job is a Structured Streaming query with its progress (and aggregation state) in a
 checkpoint folder, so a stopped job restarts where it left off:
 
-* appends go to file sinks, which commit each micro-batch exactly once;
+* appends write each micro-batch to a partition (`load`) of its own, so a replayed batch
+  overwrites what it wrote before, and batch jobs can append to the same table under other
+  `load` values;
 * running summaries keep per-key state (counts, sums, extremes) in the state store and
   emit the rows of keys that changed; each batch's rows are written to a folder named after
   the batch id, so a replayed batch overwrites its own output instead of adding to it, and
@@ -12,6 +14,7 @@ checkpoint folder, so a stopped job restarts where it left off:
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 
@@ -34,6 +37,26 @@ def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _append(rows: DataFrame, path: str, checkpoint: str, once: bool, partitions: tuple[str, ...] = ()) -> StreamingQuery:
+    """Append each micro-batch to the Parquet table at `path`, partitioned by `partitions` and
+    then `load`. The load is named after the checkpoint folder and the batch, so only the same
+    batch writes to it again."""
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:8]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if partitions:
+            batch = batch.hint("rebalance", *partitions)
+        (
+            batch.withColumn("load", F.lit(f"stream-{stream}-{batch_id}"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partitions, "load")
+            .parquet(path)
+        )
+
+    return _run(rows.writeStream.foreachBatch(write), checkpoint, once)
+
+
 def incremental_csv_load(
     lines: DataFrame, raw_path: str, quarantine_path: str, checkpoint_dir: str, once: bool = True
 ) -> list[StreamingQuery]:
@@ -41,29 +64,20 @@ def incremental_csv_load(
     lines to `quarantine_path`.
 
     `lines` is a stream of (file_name, line[, line_no]) rows. Two queries share the source,
-    each with its own checkpoint; both sinks commit every batch exactly once, so a restart
-    neither skips nor reloads a file.
+    each with its own checkpoint; a batch that is replayed replaces its own rows, so a restart
+    neither skips nor reloads a file. Both tables have the partition column `load`.
     """
-    raw = _run(
-        parse_landed_lines(lines).writeStream.format("parquet").option("path", raw_path),
-        os.path.join(checkpoint_dir, "raw"),
-        once,
-    )
-    rejects = _run(
-        csv_rejects(lines).writeStream.format("parquet").option("path", quarantine_path),
-        os.path.join(checkpoint_dir, "rejects"),
-        once,
-    )
+    raw = _append(parse_landed_lines(lines), raw_path, os.path.join(checkpoint_dir, "raw"), once)
+    rejects = _append(csv_rejects(lines), quarantine_path, os.path.join(checkpoint_dir, "rejects"), once)
     return [raw, rejects]
 
 
 def ingest_pages_stream(
     pages: DataFrame, fact_path: str, checkpoint_dir: str, cfg: TrafficConfig = DEFAULT, once: bool = True
 ) -> StreamingQuery:
-    """Append fact rows of newly landed API pages to the day-partitioned fact table."""
-    fact = build_fact(ingest_api_pages(pages), cfg)
-    writer = fact.writeStream.format("parquet").option("path", fact_path).partitionBy("dt")
-    return _run(writer, checkpoint_dir, once)
+    """Append fact rows of newly landed API pages to the fact table at `fact_path`, which is
+    partitioned by day and load."""
+    return _append(build_fact(ingest_api_pages(pages), cfg), fact_path, checkpoint_dir, once, ("dt",))
 
 
 def _batch_writer(out_path: str) -> Callable[[DataFrame, int], None]:

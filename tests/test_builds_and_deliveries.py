@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadstats import jobs
 from roadstats.functions.clean import build_fact
 from roadstats.operators.blocks import congested_blocks
+from roadstats.operators.report import report_headline, summary_report
 from roadstats.schema import RAW_SCHEMA
 from roadstats.sources.tables import fact_rows
 
@@ -56,3 +57,22 @@ def test_congested_blocks_with_a_low_minimum(spark, small_tables_dir):
     want = fact.groupBy("block_id").agg(F.count("*").alias("n"), F.avg("exponent").alias("e")).where("n >= 20").orderBy(F.desc("e")).first()
     got = congested_blocks(fact, min_records=19).collect()
     assert got and got[0].block_id == want.block_id
+
+
+def test_batch_rows_join_the_streamed_fact_table(spark, small_tables_dir, tmp_path):
+    pages = spark.read.parquet(os.path.join(small_tables_dir, "api_pages.parquet"))
+    pages.write.parquet(str(tmp_path / "in" / "api_pages.parquet"))
+    streamed = jobs.stream_ingest_pages(spark, str(tmp_path / "in")).count()
+    folder = spark.sql("DESCRIBE FORMATTED traffic.dwd_traffic_loads").where("col_name = 'Location'").first().data_type
+    batch = fact_rows(spark, small_tables_dir).limit(50)
+    batch.withColumn("load", F.lit("by-hand")).write.mode("append").partitionBy("dt", "load").parquet(folder)
+    # A second run finds no new page and keeps all rows.
+    assert jobs.stream_ingest_pages(spark, str(tmp_path / "in")).count() == streamed + 50
+    assert spark.table("traffic.dwd_traffic_loads").where("load = 'by-hand'").count() == 50
+
+
+def test_reports_scan_the_readings_twice(spark, small_tables_dir):
+    fact = fact_rows(spark, small_tables_dir)
+    for make in (summary_report, report_headline):
+        plan = make(fact)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("readings.parquet") == 1  # the other scan fed the stored cells

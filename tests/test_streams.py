@@ -76,7 +76,7 @@ def test_incremental_csv_load_each_file_once(spark, scratch, tables_dir):
         stream = text_file_stream(spark, land, max_files_per_trigger=2)
         for q in streams.incremental_csv_load(stream, raw_out, rejects_out, ck):
             q.awaitTermination()
-    got = spark.read.schema(RAW_SCHEMA).parquet(raw_out).collect()
+    got = spark.read.schema(RAW_SCHEMA).parquet(raw_out).select(*RAW_SCHEMA.names).collect()
     assert_rows_match(got, parse_landed_lines(lines).collect())
 
 
