@@ -4,7 +4,7 @@ All per-dimension figures come from a single aggregation with grouping sets: the
 is scanned once, each row is expanded into one copy per grouping set inside the scan's task,
 and map-side partial aggregation shrinks the copies before the only shuffle. The grouped
 result (one row per group, bounded by blocks + days x 24 + a few hundred) is stored and
-sliced into the charts. Output is long ("tidy") format: one row per chart point.
+sliced into the charts; only the correlations are an aggregate of their own. Output is long ("tidy") format: one row per chart point.
 """
 
 from __future__ import annotations
