@@ -1,19 +1,20 @@
 """Language-model scoring: prediction by partial matching over bytes.
 
-A trie holds the bytes seen after each context. A byte is predicted by the longest context
-that the trie has; if it was never seen there, the model escapes to the next shorter context,
-in which the bytes that the longer one has seen are excluded. The trie is counted over all
-training texts, and each text's score is the sum of its bytes' log10 probabilities.
+A byte is predicted by the longest context that occurs in the training texts; if it was never
+seen there, the model escapes to the next shorter context, in which the bytes that the longer
+one has seen are excluded. The contexts of all training texts are counted, and each text's
+score is the sum of its bytes' log10 probabilities. A byte's probability depends on nothing
+but the run that it ends, so texts look frequent runs up in a table of fixed size and are
+joined with the probabilities of all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstats.llm.batches import bound_batches
@@ -23,9 +24,9 @@ from roadstats.session import stored
 ORDER = 5
 #: 0xFF occurs in no UTF-8 text: it stands before a text's start and for its end.
 EDGE = 0xFF
-#: A context enters the trie when it holds this share of all training bytes, so that each
-#: order has at most that many contexts, however much is read.
-CONTEXT_SHARE = 1 / 131_072
+#: Slots of the table of frequent runs that travels with the tasks (64 MB). A run's slot is its
+#: remainder by this prime; the most frequent run of a slot has it, the others are joined.
+SLOTS = 4_194_301
 #: Words that hold this share of all training words are looked up in a table that travels
 #: with the tasks (at most that many rows, 16 MB); rarer words are joined.
 WORD_SHARE = 1 / 1_000_000
@@ -41,6 +42,13 @@ def _symbols(text: bytes) -> np.ndarray:
     return np.frombuffer(b"\xff" * ORDER + text + b"\xff", np.uint8)
 
 
+def _runs(text: bytes) -> np.ndarray:
+    """For each byte and the end, the run of ORDER + 1 bytes that it ends, as a number."""
+    run = _symbols(text).astype(np.int64)
+    n = len(text) + 1
+    return sum(run[j : j + n] << 8 * (ORDER - j) for j in range(ORDER + 1))
+
+
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Add up the counts of equal keys; keys come out in order."""
     keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -81,80 +89,67 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch["text"]:
             text = (text.as_py() or b"").lower()
-            run = _symbols(text).astype(np.int64)
-            n = len(text) + 1
-            yield from runs.add(sum(run[j : j + n] << 8 * (ORDER - j) for j in range(ORDER + 1)))
+            yield from runs.add(_runs(text))
             yield from words.add(word_hashes(text).view(np.int64))
     yield from runs.flush()
     yield from words.flush()
 
 
-@dataclass
-class Trie:
-    """`child[node * 256 + byte]` prolongs a context to the left; `log10[node]` are the
-    probabilities of the next byte. Node 0 is the empty context, node 1 stands for none."""
-
-    child: np.ndarray
-    log10: np.ndarray
-
-    def score(self, text: bytes) -> float:
-        run = _symbols(text)
-        n = len(text) + 1
-        node = best = np.zeros(n, np.int64)
-        for back in range(1, ORDER + 1):
-            node = self.child[(node << 8) + run[ORDER - back : ORDER - back + n]]
-            best = np.where(node == 1, best, node)
-        return float(self.log10[best, run[ORDER:]].sum(dtype=np.float64))
-
-
-def _predict(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities after contexts with counts `seen`: the escape's share is the number of
-    different bytes seen, and goes to the unseen bytes as the shorter context has them."""
-    total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-    unseen = np.where(seen > 0, 0, shorter)
-    rest = unseen.sum(1, keepdims=True)
-    escape = np.where(rest > 0, np.maximum(kinds, 1), 0)
-    return seen / (total + escape) + unseen * (escape / (total + escape) / np.where(rest > 0, rest, 1))
-
-
-def build_trie(runs: DataFrame) -> Trie:
-    """The trie of all contexts that are frequent enough; `runs` has each run of ORDER + 1
-    bytes (`key`) with its count (`n`)."""
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    nodes: dict[tuple[int, int], int] = {(0, 0): 0}
-    tables = [np.zeros((2, 256))]
-    shorter = np.full((1, 256), 1 / 256)
-    links: list[tuple[int, int, int]] = []
-    count = 2
-    for order in range(ORDER + 1):
-        low = F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
-        grams = runs.groupBy(low.alias("gram")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("gram", 8)
-        kept = grams.groupBy(context.alias("context")).agg(F.sum("n").alias("all"), F.collect_list(F.struct("gram", "n")).alias("next"))
-        rows = kept.where(F.col("all") >= total * CONTEXT_SHARE).select(F.explode("next").alias("x")).select("x.*").toArrow()
-        gram, n = rows["gram"].to_numpy(), rows["n"].to_numpy()
-        contexts, which = np.unique(gram >> 8, return_inverse=True)
-        seen = np.zeros((max(1, len(contexts)) if order == 0 else len(contexts), 256))
-        seen[which, gram & 255] = n
-        if order == 0:
-            tables[0][0] = _predict(seen, shorter)[0]
-            continue
-        parents = [nodes[order - 1, int(c) & ((1 << 8 * (order - 1)) - 1)] for c in contexts]
-        known = np.concatenate(tables)
-        tables.append(_predict(seen, known[parents]))
-        for c, parent in zip(contexts, parents, strict=True):
-            nodes[order, int(c)] = count
-            links.append((parent, int(c) >> 8 * (order - 1), count))
-            count += 1
-    child = np.ones(count * 256, np.int32)
-    for parent, byte, node in links:
-        child[parent * 256 + byte] = node
-    table = np.concatenate(tables)
-    table[1] = 1
-    return Trie(child, np.log10(table).astype(np.float32))
-
-
-SCORED = "doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>"
+def _low(gram: Column, size: Column) -> Column:
+    """The last `size` bytes of a run."""
+    return gram.bitwiseAND(F.element_at(F.array(*(F.lit((1 << 8 * i) - 1) for i in range(ORDER + 2))), size + 1))
+
+
+def _orders(runs: DataFrame, *columns: str) -> DataFrame:
+    """Each run once per order: `gram` is its last byte with a context of `order` bytes."""
+    orders = F.explode(F.array(*map(F.lit, range(ORDER + 1))))
+    return runs.select("key", *columns, orders.alias("order")).withColumn("gram", _low(F.col("key"), F.col("order") + 1))
+
+
+def seen_bytes(runs: DataFrame) -> DataFrame:
+    """Rows (order, gram, n, p, escape) for every byte seen after every context; `runs` has each
+    run of ORDER + 1 bytes (`key`) with its count (`n`).
+
+    `p` is the byte's probability. The escape's share is the number of different bytes seen, and
+    nothing when no byte is left to escape to.
+    """
+    grams = _orders(runs, "n").groupBy("order", "gram").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8))
+    context = Window.partitionBy("order", "context")
+    sums = grams.withColumn("total", F.sum("n").over(context)).withColumn("kinds", F.count("*").over(context))
+    escape = F.when(F.col("kinds") < 256, F.col("kinds")).otherwise(0)
+    return sums.select("order", "gram", "n", (F.col("n") / (F.col("total") + escape)).alias("p"), (escape / (F.col("total") + escape)).alias("escape"))
+
+
+def unseen_runs(runs: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows (key, gain) with the log10 probability of runs that are not in `seen`.
+
+    A byte that a context has not seen gets the escape's share, divided among the unseen bytes
+    as the shorter context has them. A byte seen after a context is seen after all shorter
+    ones, so the escapes of the longer contexts add up to the first one that knows it.
+    """
+    shorter = seen.select((F.col("order") + 1).alias("order"), F.col("gram").alias("low"), F.col("p").alias("before"))
+    taken = seen.withColumn("low", _low(F.col("gram"), F.col("order"))).join(shorter, ["order", "low"], "left")
+    escapes = taken.groupBy("order", F.shiftright("gram", 8).alias("context")).agg(
+        (F.log10(F.max("escape")) - F.log10(1 - F.sum(F.coalesce("before", F.lit(1 / 256))))).alias("step")
+    )
+    known = seen.select("order", "gram", F.log10("p").alias("known"))
+    found = _orders(runs).join(known, ["order", "gram"], "left").withColumn("context", F.shiftright("gram", 8)).join(stored(escapes), ["order", "context"], "left")
+    steps = F.sum(F.when(F.col("known").isNull(), F.coalesce("step", F.lit(0.0))).otherwise(0.0))
+    longest = F.max(F.when(F.col("known").isNotNull(), F.struct("order", "known")))["known"]
+    return found.groupBy("key").agg((steps + F.coalesce(longest, F.lit(float(-np.log10(256))))).alias("gain"))
+
+
+def _frequent_runs(seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The run of each slot, -1 if it has none, and the run's log10 probability."""
+    best = F.max(F.struct("n", "gram", "p")).alias("best")
+    rows = seen.where(F.col("order") == ORDER).groupBy((F.col("gram") % SLOTS).alias("slot")).agg(best).select("best.gram", "best.p").toArrow()
+    keys, gains = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS)
+    slots = rows["gram"].to_numpy() % SLOTS
+    keys[slots], gains[slots] = rows["gram"].to_numpy(), np.log10(rows["p"].to_numpy())
+    return keys, gains
+
+
+SCORED = "doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>, runs array<long>, times array<long>"
 
 
 def score_documents(docs: DataFrame, is_held_out: Column | None = None) -> DataFrame:
@@ -175,13 +170,13 @@ def score_documents(docs: DataFrame, is_held_out: Column | None = None) -> DataF
     n, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("key")).first()
     n, kinds = n + ends, kinds + (ends > 0)
     frequent = words.where(F.col("n") > n * WORD_SHARE).orderBy("key").toArrow()
-    trie = build_trie(counts.where("kind = 0").select("key", "n"))
-    sent = docs.sparkSession.sparkContext.broadcast((trie, frequent["key"].to_numpy(), frequent["n"].to_numpy()))
+    seen = stored(seen_bytes(counts.where("kind = 0").select("key", "n")))
+    sent = docs.sparkSession.sparkContext.broadcast((*_frequent_runs(seen), frequent["key"].to_numpy(), frequent["n"].to_numpy()))
     floor = float(np.log10(n + kinds + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, keys, seen = sent.value
-        gains = np.log10(np.append(seen, 0) + 1.0)
+        slots, run_gains, keys, times = sent.value
+        gains = np.log10(np.append(times, 0) + 1.0)
         keys = np.append(keys, np.iinfo(np.int64).max)
         for batch in batches:
             rows = []
@@ -192,9 +187,13 @@ def score_documents(docs: DataFrame, is_held_out: Column | None = None) -> DataF
                 hit = keys[at] == own
                 tokens = len(own) + 1
                 base = gains[at[hit]].sum() + np.log10(ends + 1.0) - tokens * floor
-                rows.append((tokens, int(hit.sum()) + (ends > 0), float(base), trie.score(text), own[~hit]))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+                runs = _runs(text)
+                slot = runs % len(slots)
+                found = slots[slot] == runs
+                others = np.unique(runs[~found], return_counts=True)
+                rows.append((tokens, int(hit.sum()) + (ends > 0), float(base), float(run_gains[slot[found]].sum()), own[~hit], *others))
+            columns = list(zip(*rows, strict=True)) or [()] * 7
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), *[pa.list_(pa.int64())] * 3)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["held_out"], *(pa.array(c, k) for c, k in zip(columns, types, strict=True))],
                 [part.split()[0] for part in SCORED.split(", ")],
@@ -202,13 +201,19 @@ def score_documents(docs: DataFrame, is_held_out: Column | None = None) -> DataF
 
     scored = stored(texts.mapInArrow(score, SCORED).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
-    gained = rare.join(words, "key").groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("gain"))
-    return scored.drop("rare").join(gained, "row", "left").select(
+    gained = rare.join(words, "key").select("row", F.col("times").alias("more"), (F.col("times") * F.log10(F.col("n") + 1)).alias("base_gain"), F.lit(0.0).alias("gain"))
+    others = scored.select("row", "held_out", F.explode(F.arrays_zip("runs", "times")).alias("x")).select("row", "held_out", F.col("x.runs").alias("key"), "x.times")
+    known = seen.where(F.col("order") == ORDER).select(F.col("gram").alias("key"), F.log10("p").alias("gain"))
+    unseen = stored(others.where("held_out").select("key").distinct().join(known, "key", "left_anti"))
+    predicted = stored(known.unionByName(unseen_runs(unseen, seen)))
+    predictions = others.join(predicted, "key").select("row", F.lit(0).alias("more"), F.lit(0.0).alias("base_gain"), (F.col("times") * F.col("gain")).alias("gain"))
+    sums = gained.unionByName(predictions).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("more", "base_gain", "gain")))
+    return scored.drop("rare", "runs", "times").join(sums, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("base") + F.coalesce("base_gain", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import os
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 from hashlib import sha256
 
 import pytest
 
+from roadstats.llm import ppm
 from roadstats.llm.chat import CONTROL, conversation_report, escape, unescape
 from roadstats.llm.main_text import main_texts
 from roadstats.llm.mixing import mix_report, mixed_documents
@@ -55,6 +57,38 @@ def test_scores(docs, texts, no_docs):
     assert score_documents(no_docs).count() == 0
 
 
+def test_every_context_of_the_training_texts_predicts(docs, texts, monkeypatch):
+    def runs(text):
+        data = b"\xff" * 5 + (text or "").encode().lower() + b"\xff"
+        return [data[i : i + 6] for i in range(len(data) - 5)]
+
+    after = defaultdict(Counter)
+    for i, t in texts:
+        if zlib.crc32(b"" if i is None else str(i).encode()) % 7 != 2:
+            for run in runs(t):
+                for k in range(6):
+                    after[run[5 - k : 5]][run[5]] += 1
+
+    @cache
+    def unseen(context):
+        return 1 - sum(predict(context[1:], b) if context else 1 / 256 for b in after[context])
+
+    def predict(context, byte):
+        seen = after.get(context, {})
+        total = sum(seen.values()) + len(seen)
+        if byte in seen:
+            return seen[byte] / total
+        shorter = predict(context[1:], byte) if context else 1 / 256
+        return len(seen) / total * shorter / unseen(context) if seen else shorter
+
+    want = sorted((-1 if i is None else i, sum(math.log10(predict(r[:5], r[5])) for r in runs(t))) for i, t in texts)
+    for slots in (ppm.SLOTS, 101):  # with few slots, nearly all runs are joined
+        monkeypatch.setattr(ppm, "SLOTS", slots)
+        got = sorted((-1 if r.doc_id is None else r.doc_id, r.score) for r in score_documents(docs).collect())
+        assert [i for i, _ in got] == [i for i, _ in want]
+        assert [s for _, s in got] == pytest.approx([s for _, s in want])
+
+
 def test_escaping_is_reversible():
     for mark in CONTROL:
         for text in (mark, "\\" + mark, "a\\\\" + mark + mark + "\\", "\\n", mark[:-1]):
