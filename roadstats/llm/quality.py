@@ -27,13 +27,14 @@ class CompressionBands:
     """Allowed ratios of plain to compressed size.
 
     `bands` rows are (length in bytes from which the row holds, lowest ratio, highest ratio).
-    Short texts have no lowest ratio: their compressed form is mostly header. A text also
-    goes when chunks of `chunk` bytes outside `chunk_band` make up more than `max_odd` of it.
+    The lowest ratios lie between those of prose and those of base64 or random characters.
+    Texts under 256 bytes have none: their compressed form is mostly header. A text also goes
+    when chunks of `chunk` bytes outside `chunk_band` make up more than `max_odd` of it.
     """
 
-    bands: tuple[tuple[int, float, float], ...] = ((0, 0.0, 2.5), (256, 0.0, 3.0), (1024, 1.15, 3.5), (16384, 1.3, 4.5))
+    bands: tuple[tuple[int, float, float], ...] = ((0, 0.0, 2.5), (256, 1.18, 3.0), (384, 1.22, 3.0), (512, 1.3, 3.0), (1024, 1.45, 3.5), (16384, 1.45, 4.5))
     chunk: int = 2048
-    chunk_band: tuple[float, float] = (1.15, 3.5)
+    chunk_band: tuple[float, float] = (1.45, 3.5)
     max_odd: float = 0.3
     level: int = 3
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 import os
 import zlib
+from base64 import b64encode
 from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
+from random import Random
+from string import printable
 
 import pytest
 
@@ -134,6 +137,22 @@ def test_quality(docs, texts, no_docs):
     assert quality_report(no_docs).count() == 0
 
 
+def test_encoded_and_random_text_is_no_prose(spark):
+    # Made up for the test: base64 in lines and random characters, with spaces for words.
+    random = Random(1)
+    rows = []
+    for size in (300, 511, 600, 1023, 1100, 5000, 20_000):
+        encoded = b64encode(random.randbytes(size)).decode()
+        for width in (12, 76):
+            rows.append((size, "\n".join(encoded[i : i + width] for i in range(0, size, width))[:size]))
+        rows.append((size, " ".join("".join(random.choices(printable[:94], k=9)) for _ in range(size // 10 + 1))[:size]))
+        rows.append((-size, prose(size, size)[:size]))
+    got = quality_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.kept} == {i for i, _ in rows if i < 0}
+    mixed = prose(1, 1500)[:6144] + rows[-2][1][:4096]  # two of five chunks are random
+    assert keep_good(spark.createDataFrame([(1, mixed)], "doc_id long, text string")).count() == 0
+
+
 def test_mix_reaches_its_targets(spark, docs, no_docs):
     rows = [(i, prose(i, 5 + i % 90), "abc"[min(i % 9, 2)]) for i in range(900)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
