@@ -19,6 +19,11 @@ from roadstats.session import stored
 from roadstats.sources.tables import read_table
 
 
+#: Bytes from which a repeated string is cut: more than 50 words have as many, even when their
+#: words have three letters on average.
+PASSAGE_BYTES = 200
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or are not prose."""
     return keep_good(docs)
@@ -30,8 +35,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut long strings that occur more than once out of the texts."""
-    return cut_repeats(docs)
+    """Cut passages of more than 50 words that occur more than once out of the texts."""
+    return cut_repeats(docs, PASSAGE_BYTES)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from hashlib import sha256
+from random import Random
 
+from corpus_pipeline import repeated_passages
 from roadstats.llm import near_duplicates as near
 from roadstats.llm.decontamination import find_leaks, without_leaks
 from roadstats.llm.near_duplicates import near_duplicates, one_of_each
@@ -102,6 +104,14 @@ def test_repeated_strings(docs, texts, no_docs, monkeypatch):
     assert without_repeats(no_docs).count() == 0 and cut_repeats(no_docs).count() == 0
 
 
+def test_shared_passages_of_short_words_are_cut(spark):
+    random = Random(1)
+    passage = " ".join("".join(random.choices("aeiou", k=3)) for _ in range(51))
+    rows = [(i, f"{prose(70 + i, 60)}\n{passage}\n{prose(80 + i, 60)}") for i in (1, 2)]
+    kept = repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {r.doc_id: r.text.replace("\n", "") for r in kept} == {i: prose(70 + i, 60) + prose(80 + i, 60) for i in (1, 2)}
+
+
 def test_benchmark_items_are_found(spark, docs, texts):
     passage = prose(2, 90).split()
     edited = passage[10:50]
