@@ -205,8 +205,9 @@ def _apart(members: DataFrame, parts: DataFrame) -> DataFrame:
 def _with_component(signed: DataFrame, of_id: DataFrame) -> DataFrame:
     """Each row's component; `of_id` has a part for each row, several for a repeated id."""
     own = of_id.groupBy("doc_id").agg(F.min("part").alias("part"), F.max("part").alias("other"))
-    # Different texts under one id tie their parts together.
-    ties = stored(own.where("part != other").select(F.col("part").alias("a"), F.col("other").alias("b")))
+    # Different texts under one id tie all their parts to the smallest.
+    several = own.where("part != other").select("doc_id", F.col("part").alias("a"))
+    ties = stored(of_id.join(several, "doc_id").where("part != a").select("a", F.col("part").alias("b")).distinct())
     if ties.head(1):
         tied = connected(ties)
         own = own.join(tied, F.col("part") == F.col("id"), "left").select("doc_id", F.least("part", "component").alias("part"))

@@ -52,6 +52,14 @@ def test_large_groups_are_joined_beyond_their_pivots(spark, monkeypatch):
     assert got == components(rows, 85)
 
 
+def test_all_texts_of_an_id_are_one_component(spark):
+    # The id 9 has four texts, each of which another document has as well.
+    rows = [(i, prose(60 + i, 80)) for i in (1, 2, 3, 4)]
+    rows += [(9, text) for _, text in rows]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()
+    assert {r.component_id for r in got} == {1}
+
+
 def test_one_of_each_group_stays(docs, no_docs):
     kept = one_of_each(docs).collect()
     ids = [r.doc_id for r in kept]
