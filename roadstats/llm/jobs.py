@@ -12,6 +12,7 @@ from roadstats.llm.ppm import score_documents
 from roadstats.llm.quality import quality_report
 from roadstats.llm.repeated_bytes import without_repeats
 from roadstats.llm.repeated_words import without_later_copies
+from roadstats.llm.sharding import shard_report
 from roadstats.llm.url_filter import url_report
 from roadstats.sources.tables import read_table
 
@@ -59,3 +60,8 @@ def later_copies_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without strings of 400 bytes that occur more than once."""
     return without_repeats(read_table(spark, tables_dir, "documents")).drop("kept_text", "text_hash")
+
+
+def shards_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle over eight shards."""
+    return shard_report(read_table(spark, tables_dir, "documents"))
