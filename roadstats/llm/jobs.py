@@ -59,7 +59,7 @@ def later_copies_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without strings of 400 bytes that occur more than once."""
-    return without_repeats(read_table(spark, tables_dir, "documents")).drop("kept_text", "text_hash")
+    return without_repeats(read_table(spark, tables_dir, "documents")).drop("text_hash")
 
 
 def shards_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,10 +18,13 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.llm.anchors import packed_texts
 from roadstats.llm.batches import bound_batches
+from roadstats.llm.bloom import MAX_FILTER_MB, bloom_filter, passes
 from roadstats.llm.components import connected
 from roadstats.llm.hashing import mix, shingle_set
 from roadstats.session import stored
@@ -33,6 +36,7 @@ _FACTORS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64))[:, None] | np.ui
 _SHIFTS = mix(np.arange(1001, PERMUTATIONS + 1001, dtype=np.uint64))[:, None]
 #: Most pivots of a group, and most shingles in a block or in its pivots, as expected values.
 PIVOTS, BLOCK_SHINGLES = 128, 400_000
+FILTER_BITS = 10
 
 SIGNED = "doc_id long, text_hash long, n_shingles long, same long, bands array<long>"
 
@@ -87,13 +91,14 @@ def _compare(percent: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in batches:
-                yield from zip(*(batch[c].to_pylist() for c in ("cluster", "block", "part", "is_member", "doc_id", "text")), strict=True)
+                yield from zip(*(batch[c].to_pylist() for c in ("cluster", "block", "part", "is_member", "doc_id", "packed")), strict=True)
 
         links: list[tuple[int, int]] = []
+        unpacker = zstandard.ZstdDecompressor()
         for _, block in groupby(rows(), key=lambda r: r[:3]):
             ids, sets, index = [], [], None
-            for _, _, _, is_member, doc, text in block:
-                own = shingle_set(text)
+            for _, _, _, is_member, doc, packed in block:
+                own = shingle_set(unpacker.decompress(packed))
                 if not is_member:
                     ids.append(doc)
                     sets.append(own)
@@ -123,10 +128,24 @@ def _compare(percent: int):
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
-def _links(docs: DataFrame, members: DataFrame, is_query: str, percent: int) -> DataFrame:
+def _member_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Compressed texts of the members, and of few other documents.
+
+    A Bloom filter keeps most other texts from being moved. It has ten bits per member; where
+    that is more than a filter may have, all texts are moved.
+    """
+    count = members.count()
+    if count * FILTER_BITS <= 8e6 * MAX_FILTER_MB:
+        key = F.xxhash64("doc_id", F.xxhash64("text"))
+        held = bloom_filter(members.select(F.xxhash64("doc_id", "text_hash").alias("hash")), count, 0, FILTER_BITS)
+        docs = docs.where(passes(held)(key))
+    return packed_texts(docs)
+
+
+def _links(texts: DataFrame, members: DataFrame, is_query: str, percent: int) -> DataFrame:
     """Confirmed links between the queries and the members of each cluster.
 
-    `members` has doc_id, text_hash, cluster, n_shingles, blocks. Members are dealt over the
+    `texts` has the members' compressed texts. `members` has doc_id, text_hash, cluster, n_shingles, blocks. Members are dealt over the
     blocks of their cluster; every block gets all queries, in parts of bounded size.
     """
     queries = members.where(is_query)
@@ -139,8 +158,7 @@ def _links(docs: DataFrame, members: DataFrame, is_query: str, percent: int) ->
     as_member = with_parts.withColumn("block", dealt("blocks")).withColumn("part", every("parts")).withColumn("is_member", F.lit(True))
     as_query = with_parts.where(is_query).withColumn("part", dealt("parts")).withColumn("block", every("blocks")).withColumn("is_member", F.lit(False))
     places = as_member.unionByName(as_query).groupBy("doc_id", "text_hash", "cluster").agg(F.collect_list(F.struct("block", "part", "is_member")).alias("place"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-    sent = texts.join(places, ["doc_id", "text_hash"]).select("cluster", F.explode("place").alias("at"), "doc_id", "text").select("cluster", "at.*", "doc_id", "text")
+    sent = texts.join(places, ["doc_id", "text_hash"]).select("cluster", F.explode("place").alias("at"), "doc_id", "packed").select("cluster", "at.*", "doc_id", "packed")
     grouped = sent.repartition("cluster", "block", "part").sortWithinPartitions("cluster", "block", "part", "is_member")
     return grouped.mapInArrow(_compare(percent), "a long, b long")
 
@@ -177,11 +195,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             (coin < F.least(F.lit(PIVOTS) / F.col("n"), F.lit(BLOCK_SHINGLES) / F.col("all"))).alias("pivot"),
         )
     )
-    links = stored(_links(docs, members, "pivot", percent))
+    member_texts = _member_texts(docs, members)
+    links = stored(_links(member_texts, members, "pivot", percent))
     parts = connected(links)
     apart = _apart(members, parts)
     if apart.head(1):
-        links = links.union(_links(docs, apart, "open", percent))
+        links = links.union(_links(member_texts, apart, "open", percent))
         parts = connected(links)
     same = classes.join(parts, F.col("doc_id") == F.col("id"), "left").select("same", "n_shingles", F.coalesce("component", "doc_id").alias("part"))
     of_id = real.join(same, ["same", "n_shingles"]).select("doc_id", "part")

@@ -163,7 +163,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     branching = repeated.where("branches")
     place = F.struct("doc", "text_hash", "start", "n")
     passages = stored(branching.groupBy("edge", "context").agg(F.count("*").alias("copies"), F.min(place).alias("at")))
-    copied = branching.join(passages.where("copies > 1").select("context"), "context", "left_semi").select("doc", "text_hash", "start", "n")
+    # Written on its own, so that Spark can split the rows of a frequent context.
+    copied = stored(branching.join(passages.where("copies > 1").select("context"), "context", "left_semi").select("doc", "text_hash", "start", "n"))
 
     parts = stored(passages.groupBy("edge").agg(F.ceil(F.count("*") / SHARD_PASSAGES).cast("int").alias("parts")))
     shards = passages.join(parts, "edge").select("edge", "parts", F.pmod("context", "parts").cast("int").alias("part"), "copies", "at.*")
