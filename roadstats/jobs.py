@@ -27,7 +27,7 @@ from roadstats.sources.api_pages import ingest_api_pages as flatten_pages
 from roadstats.sources.api_pages import ingest_audit as audit_pages
 from roadstats.sources.exports import write_raw_csv
 from roadstats.sources.tables import fact_rows, read_raw, read_table, table_path
-from roadstats.streaming import jobs as streams
+from roadstats.streaming import episodes, jobs as streams
 from roadstats.streaming.sources import table_stream
 
 LANDED_LINES_SCHEMA = T.StructType(
@@ -487,6 +487,13 @@ def stream_block_summary(spark, tables_dir):
     )
 
 
+def stream_congestion_episodes(spark, tables_dir):
+    """Report congestion episodes over arriving readings; returns all that are known by then."""
+    out, ck = _deployment(spark, "stream_congestion_episodes", tables_dir)
+    episodes.report_episodes(_readings_stream(spark, tables_dir), out, ck).awaitTermination()
+    return episodes.current_episodes(spark, out)
+
+
 def stream_fact_reload(spark, tables_dir):
     """Load readings into a fact table, then stream the re-delivered batch into it, replacing
     exactly the days it holds; returns the whole fact table afterwards."""
