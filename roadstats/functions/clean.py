@@ -77,6 +77,20 @@ def event_time(time_stamp: Column, tz: str = DEFAULT.tz) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), F.expr(_EPOCH_NTZ))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one zone-less time to another.
+
+    `timestamp_diff` would read both in the session's zone, where a time that daylight saving
+    skips becomes another one.
+    """
+    return (end - start).cast("interval second").cast("bigint")
+
+
+def epoch_seconds(time: Column) -> Column:
+    """Seconds of a zone-less time since 1970-01-01 00:00:00."""
+    return seconds_between(F.expr(_EPOCH_NTZ), time)
+
+
 def event_time_from_period(
     local_time: Column, period: Column, minutes: int, periods_per_day: int = 288
 ) -> Column:

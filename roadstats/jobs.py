@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from roadstats.config import DEFAULT, TrafficConfig
 from roadstats.functions.clean import build_fact
-from roadstats.operators import adhoc, blocks, cells, distributions, marts, quality, report, stats, temporal
-from roadstats.plans import dashboard, exports, feeds, warehouse
+from roadstats.operators import adhoc, blocks, cells, distributions, leaders, levels, marts, missing_hours, outages, profile_groups, quality, report, speed_summaries, stats, temporal
+from roadstats.plans import compaction, dashboard, deliveries, exports, feeds, warehouse
 from roadstats.schema import API_PAGE_SCHEMA, FACT_SCHEMA, RAW_SCHEMA
 from roadstats.session import checkpoint_root, warehouse_root
 from roadstats.sources import api_pages, landed_csv, page_files, warehouse as store
@@ -280,6 +280,33 @@ def congestion_forecast(spark, tables_dir):
     return cells.congestion_forecast(_fact(spark, tables_dir))
 
 
+def jam_leaders(spark, tables_dir):
+    return leaders.jam_leaders(_fact(spark, tables_dir))
+
+
+def congestion_level_periods(spark, tables_dir):
+    return levels.congestion_level_periods(_fact(spark, tables_dir))
+
+
+def sensor_outages(spark, tables_dir):
+    return outages.sensor_outages(_fact(spark, tables_dir))
+
+
+def street_profile_groups(spark, tables_dir):
+    return profile_groups.street_profile_groups(_fact(spark, tables_dir))
+
+
+def fill_missing_hours(spark, tables_dir):
+    return missing_hours.fill_missing_hours(_fact(spark, tables_dir), fact_rows(spark, tables_dir, "redeliveries"))
+
+
+def rolling_speed_percentiles(spark, tables_dir):
+    """Store a speed summary per block and day, then answer every four weeks from them."""
+    summaries = speed_summaries.daily_speed_summaries(_fact(spark, tables_dir))
+    path = store.store_raw_table(spark, summaries, warehouse_root(spark), table="speed_summaries")
+    return speed_summaries.rolling_speed_percentiles(spark.read.schema(summaries.schema).parquet(path))
+
+
 # One-row statistics and reports.
 def basic_stats(spark, tables_dir):
     return stats.basic_stats(_fact(spark, tables_dir))
@@ -339,7 +366,7 @@ def csv_rejects(spark, tables_dir):
 def ingest_api_pages(spark, tables_dir):
     """Flatten landed API pages, land them as a raw CSV folder, return the typed rows."""
     raw = flatten_pages(read_table(spark, tables_dir, "api_pages"))
-    write_raw_csv(raw, _own(spark, "roadstats_landing"))
+    write_raw_csv(raw, _out(spark, "roadstats_landing", "api_pages"))
     return raw
 
 
@@ -409,6 +436,26 @@ def reload_audit(spark, tables_dir):
     return blocks.reload_audit(_fact(spark, tables_dir), fact_rows(spark, tables_dir, "redelivered_readings"))
 
 
+def marts_by_delivery(spark, tables_dir):
+    """Every mart row before any re-delivery and after each one."""
+    return deliveries.marts_by_delivery(spark, _fact(spark, tables_dir), read_table(spark, tables_dir, "redeliveries"), warehouse_root(spark))
+
+
+def guarded_reload(spark, tables_dir):
+    """Load the re-deliveries into a fact table of their own, holding back thin days."""
+    path = store.store_fact_table(spark, _fact(spark, tables_dir), warehouse_root(spark), table="dwd_traffic_guarded")
+    report = deliveries.guarded_reload(spark, read_table(spark, tables_dir, "redeliveries"), path, _own(spark, "roadstats_quarantine"))
+    store.register_table(spark, "traffic.dwd_traffic_guarded", path, FACT_SCHEMA, partitioned_by="dt")
+    return report
+
+
+def redelivery_continuity(spark, tables_dir):
+    """Each re-delivered reading beside its block's last loaded one before it."""
+    delivered = build_fact(read_table(spark, tables_dir, "redeliveries"), keep=("delivery_id",))
+    delivered = delivered.select("delivery_id", "block_id", "event_time", "dt", "speed", "exponent")
+    return deliveries.last_loaded_before(_fact(spark, tables_dir), delivered).drop("dt")
+
+
 def fact_day_slice(spark, tables_dir, start: str = "2025-06-01", end: str = "2025-06-30"):
     """Store the fact table, then read only the day partitions of June 2025."""
     path = store.store_fact_table(spark, _fact(spark, tables_dir), warehouse_root(spark), table="dwd_traffic_slice")
@@ -420,8 +467,9 @@ def publish_marts(spark, tables_dir):
 
 
 def preview_mart(spark, tables_dir):
-    """Publish the marts, then show the first 20 blocks of the stored block mart."""
-    marts_at = store.store_marts(spark, _fact(spark, tables_dir), warehouse_root(spark))
+    """Store the block mart, then show its first 20 blocks."""
+    built = {"ads_block_comprehensive": marts.mart_block_comprehensive(_fact(spark, tables_dir))}
+    marts_at = store.replace_marts(spark, built, warehouse_root(spark))
     return store.preview_mart(spark, marts_at["ads_block_comprehensive"])
 
 
@@ -436,7 +484,7 @@ def end_to_end_refresh(spark, tables_dir):
 
 
 def result_pack_export(spark, tables_dir):
-    return exports.result_pack_export(spark, _fact(spark, tables_dir), _own(spark, "roadstats_exports"))
+    return exports.result_pack_export(spark, _fact(spark, tables_dir), _out(spark, "roadstats_exports", "result_pack"))
 
 
 def analysis_exports(spark, tables_dir):
@@ -514,3 +562,14 @@ def stream_ingest_pages(spark, tables_dir):
     store.register_loads(spark, "dwd_traffic_loads", out, FACT_SCHEMA, by_day=True)
     return store.read_fact(spark, out)
 
+
+
+def compact_fact_table(spark, tables_dir):
+    """Stream landed API pages into the fact table, then merge the files that this leaves;
+    returns the rows with the name of their new file."""
+    stream_ingest_pages(spark, tables_dir)
+    landed, _ = _deployment(spark, "page_loads", tables_dir)
+    path = store.new_version(warehouse_root(spark), "dwd_traffic_loads")
+    compaction.write_compacted(store.read_fact(spark, landed), path)
+    store.register_loads(spark, "dwd_traffic_loads", path, FACT_SCHEMA, by_day=True)
+    return store.read_fact(spark, path, with_file=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstats.config import DEFAULT, EVENING_PEAK, MORNING_PEAK, OFF_PEAK, TrafficConfig
-from roadstats.functions.clean import FACT_ROWS_SQL, with_fact_rows
+from roadstats.functions.clean import FACT_ROWS_SQL, epoch_seconds, with_fact_rows
 from roadstats.functions.measures import (
     dense_row_number,
     exact_quantiles,
@@ -298,7 +298,7 @@ def congestion_episodes(fact: DataFrame, slot_minutes: int = 5, cfg: TrafficConf
     time span, however many readings the block has. Runs are found by the gaps-and-islands
     rule: within a run, slot number minus its rank is constant.
     """
-    seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("event_time"))
+    seconds = epoch_seconds(F.col("event_time"))
     slot_len = slot_minutes * 60
     heavy = (
         fact.where(F.col("exponent") > cfg.heavy_exponent)

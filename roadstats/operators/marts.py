@@ -157,43 +157,68 @@ def marts_in_one_pass(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str
     result (one row per group) is stored and each mart is a cheap projection of it, so
     publishing all marts reads the fact table once instead of six times.
     """
-    lo, hi = cfg.morning_peak
-    in_peak = F.col("hour").between(lo, hi)
-    prepared = fact.select(
+    return marts_of_groups(mart_groups(reading_sums(fact)), cfg)
+
+
+#: Sums, counts and extremes from which every mart follows, and how groups of them are merged.
+MEASURES = {
+    "n": F.sum,
+    "s_speed": F.sum,
+    "c_speed": F.sum,
+    "s_exp": F.sum,
+    "c_exp": F.sum,
+    "max_exponent": F.max,
+    "min_exponent": F.min,
+}
+_DIMENSIONS = ["dt", "block_id", "hour", "is_weekend", "month"]
+
+
+def reading_sums(fact: DataFrame) -> DataFrame:
+    """Each fact row as a group of its own, with the columns of `day_cells`."""
+    return fact.select(
         "dt",
         "block_id",
         "hour",
         "is_weekend",
-        F.substring("dt", 1, 7).alias("month"),
-        "speed",
-        "exponent",
-        F.when(in_peak, F.col("speed")).alias("peak_speed"),
-        F.when(in_peak, F.col("exponent")).alias("peak_exponent"),
-    )
-    dims = ["dt", "block_id", "hour", "is_weekend", "month"]
-    sets = [[d] for d in dims] + [[]]
-    grouped = stored(
-        prepared.groupingSets(sets, *dims).agg(
-            F.grouping_id().alias("gid"),
-            F.count(F.lit(1)).alias("n"),
-            F.sum("speed").alias("s_speed"),
-            F.count("speed").alias("c_speed"),
-            F.sum("exponent").alias("s_exp"),
-            F.count("exponent").alias("c_exp"),
-            F.max("exponent").alias("max_exponent"),
-            F.min("exponent").alias("min_exponent"),
-            F.sum("peak_speed").alias("s_peak_speed"),
-            F.count("peak_speed").alias("c_peak_speed"),
-            F.sum("peak_exponent").alias("s_peak_exp"),
-            F.count("peak_exponent").alias("c_peak_exp"),
-        )
+        F.lit(1).cast("long").alias("n"),
+        F.col("speed").alias("s_speed"),
+        F.col("speed").isNotNull().cast("long").alias("c_speed"),
+        F.col("exponent").alias("s_exp"),
+        F.col("exponent").isNotNull().cast("long").alias("c_exp"),
+        F.col("exponent").alias("max_exponent"),
+        F.col("exponent").alias("min_exponent"),
     )
 
+
+def day_cells(fact: DataFrame) -> DataFrame:
+    """Sums per day, block and hour: all that the marts need of a day, in a few rows."""
+    return reading_sums(fact).groupBy("dt", "block_id", "hour", "is_weekend").agg(*[merge(c).alias(c) for c, merge in MEASURES.items()])
+
+
+def mart_groups(sums: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
+    """The groups of all six marts, stored, from fact rows or cells (`reading_sums`, `day_cells`).
+
+    `gid` tells which of the columns dt, block_id, hour, is_weekend and month is the group's.
+    """
+    in_peak = F.col("hour").between(*cfg.morning_peak)
+    peaks = {f"{c[:2]}peak_{c[2:]}": F.when(in_peak, F.col(c)) for c in ("s_speed", "c_speed", "s_exp", "c_exp")}
+    prepared = sums.withColumns({"month": F.substring("dt", 1, 7), **peaks})
+    sets = [[d] for d in _DIMENSIONS] + [[]]
+    merged = [merge(c).alias(c) for c, merge in MEASURES.items()] + [F.sum(c).alias(c) for c in peaks]
+    return stored(prepared.groupingSets(sets, *_DIMENSIONS).agg(F.grouping_id().alias("gid"), *merged))
+
+
+def group_id(dim: str | None) -> int:
+    """The `gid` of groups by one dimension, or of the whole table."""
+    return sum(1 << i for i, d in enumerate(reversed(_DIMENSIONS)) if d != dim)
+
+
+def marts_of_groups(grouped: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str, DataFrame]:
+    """The six marts by catalog table name, each a projection of `mart_groups`."""
+    lo, hi = cfg.morning_peak
+
     def part(dim: str | None) -> DataFrame:
-        gid = 0
-        for d in dims:
-            gid = (gid << 1) | (0 if d == dim else 1)
-        return grouped.where(F.col("gid") == gid)
+        return grouped.where(F.col("gid") == group_id(dim))
 
     def mean(s: str, c: str, scale: int = 2) -> F.Column:
         return round_half_up(F.try_divide(F.col(s), F.col(c)), scale)
@@ -209,7 +234,7 @@ def marts_in_one_pass(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str
     ranked = dense_row_number(
         by_block, "rank_by_congestion", [F.col("_mean_exponent").desc_nulls_last(), F.col("block_id").asc()]
     )
-    whole = grouped.where(F.col("gid") == (1 << len(dims)) - 1)
+    whole = part(None)
     return {
         "ads_exponent_daily": part("dt").select(
             F.col("dt").alias("stat_date"),
@@ -230,3 +255,31 @@ def marts_in_one_pass(fact: DataFrame, cfg: TrafficConfig = DEFAULT) -> dict[str
         ),
         "ads_monthly_trend": part("month").select("month", *counts_and_means(grouped)),
     }
+
+
+def mart_rows(grouped: DataFrame, cfg: TrafficConfig = DEFAULT) -> DataFrame:
+    """All marts' rows in one table, means unrounded: mart_name, item, total_records,
+    avg_speed, avg_exponent, max_exponent, min_exponent. Columns a mart lacks are null."""
+    kinds = {
+        "ads_exponent_daily": ("dt", F.col("dt")),
+        "ads_block_comprehensive": ("block_id", F.col("block_id")),
+        "ads_hourly_detailed": ("hour", F.col("hour").cast("string")),
+        "ads_weekday_weekend_compare": ("is_weekend", day_type(F.col("is_weekend"))),
+        "ads_peak_hour_analysis": (None, F.lit(MORNING_PEAK)),
+        "ads_monthly_trend": ("month", F.col("month")),
+    }
+
+    def of(*names: str) -> F.Column:
+        return F.col("gid").isin([group_id(kinds[name][0]) for name in names])
+
+    daily, peak = of("ads_exponent_daily"), of("ads_peak_hour_analysis")
+    mean = lambda s, c: F.try_divide(F.col(s), F.col(c))
+    return grouped.select(
+        F.coalesce(*[F.when(of(name), F.lit(name)) for name in kinds]).alias("mart_name"),
+        F.coalesce(*[F.when(of(name), item) for name, (_, item) in kinds.items()]).alias("item"),
+        F.when(~daily & ~peak, F.col("n")).alias("total_records"),
+        F.when(peak, mean("s_peak_speed", "c_peak_speed")).when(~daily, mean("s_speed", "c_speed")).alias("avg_speed"),
+        F.when(peak, mean("s_peak_exp", "c_peak_exp")).otherwise(mean("s_exp", "c_exp")).alias("avg_exponent"),
+        F.when(daily, F.col("max_exponent")).alias("max_exponent"),
+        F.when(daily, F.col("min_exponent")).alias("min_exponent"),
+    )

@@ -83,6 +83,9 @@ def peak_congestion_hours(fact: DataFrame, k: int = 5, cfg: TrafficConfig = DEFA
     return slowest_of(hourly_pattern(fact, cfg), k)
 
 
+PEAK_CONGESTION_HOURS_SQL = f"SELECT * FROM ({HOURLY_PATTERN_EXACT_SQL}) ORDER BY avg_speed NULLS LAST, hour LIMIT 5"
+
+
 def busiest_of(hourly: DataFrame, k: int = 5) -> DataFrame:
     """Top k rows of an hourly profile by volume, ties by hour."""
     return hourly.orderBy(F.col("traffic_volume").desc(), "hour").limit(k)

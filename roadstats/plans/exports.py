@@ -115,15 +115,9 @@ def result_pack_export(
     for name, df in tables.items():
         path = os.path.join(out_dir, name)
         export_tsv(df, path)
-        counts.append(
-            spark.read.option("sep", "\t").option("header", True).csv(path)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("file_name"), "row_count")
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        # Counted at once: a later export may replace the file.
+        counts.append((name, spark.read.option("sep", "\t").option("header", True).csv(path).count()))
+    return spark.createDataFrame(counts, "file_name string, row_count bigint")
 
 
 #: Names of the Parquet exports, with the report each one holds.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from roadstats.operators.marts import MARTS, marts_in_one_pass
+from roadstats.operators.marts import marts_in_one_pass
 from roadstats.schema import FACT_SCHEMA
 
 DATABASE = "traffic"
@@ -91,14 +91,15 @@ def reload_fact_days(batch_fact: DataFrame, path: str) -> None:
     )
 
 
-def read_fact(spark: SparkSession, path: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def read_fact(spark: SparkSession, path: str, start: str | None = None, end: str | None = None, with_file: bool = False) -> DataFrame:
     """The fact table at `path`, optionally only days `start`..`end` (inclusive, yyyy-MM-dd).
 
     The explicit schema keeps `dt` a string; a range on `dt` becomes a partition filter, so
     only the day folders in range are listed and read. A table that is also partitioned by
-    load is read whole.
+    load is read whole. With `with_file` each row has its file's path below `path` as `data_file`.
     """
-    fact = spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_SCHEMA.names)
+    file = [F.regexp_extract("_metadata.file_path", "(dt=.*)", 1).alias("data_file")] if with_file else []
+    fact = spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_SCHEMA.names, *file)
     if start is not None:
         fact = fact.where(F.col("dt") >= start)
     if end is not None:
@@ -133,9 +134,14 @@ def store_raw_table(
 def store_marts(spark: SparkSession, fact: DataFrame, warehouse_dir: str, database: str = DATABASE) -> dict[str, str]:
     """Build the six marts over `fact` (one scan, see `marts_in_one_pass`) and replace their
     tables; returns each mart's new folder."""
+    return replace_marts(spark, marts_in_one_pass(fact), warehouse_dir, database)
+
+
+def replace_marts(spark: SparkSession, built: dict[str, DataFrame], warehouse_dir: str, database: str = DATABASE) -> dict[str, str]:
+    """Replace the tables of the marts in `built`; returns each mart's new folder."""
     ensure_database(spark, database)
-    built, paths = marts_in_one_pass(fact), {}
-    for name, _ in MARTS:
+    paths = {}
+    for name in built:
         paths[name] = new_version(warehouse_dir, name, database)
         built[name].write.parquet(paths[name])
         register_table(spark, f"{database}.{name}", paths[name], built[name].schema)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadstats.config import DEFAULT, TrafficConfig
-from roadstats.functions.clean import build_fact
+from roadstats.functions.clean import build_fact, epoch_seconds
 from roadstats.streaming.jobs import maintain_summary
 
 SLOT_SECONDS = 300
@@ -36,8 +36,7 @@ def joined_runs(runs: pd.DataFrame) -> pd.DataFrame:
 
 def _heavy_slots(raw: DataFrame, cfg: TrafficConfig) -> DataFrame:
     """Heavily congested readings as runs of one slot, added up within a task's batches."""
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    slot = F.floor(F.timestamp_diff("SECOND", epoch, F.col("event_time")) / SLOT_SECONDS).cast("long")
+    slot = F.floor(epoch_seconds(F.col("event_time")) / SLOT_SECONDS).cast("long")
     heavy = build_fact(raw, cfg).where((F.col("exponent") > cfg.heavy_exponent) & F.col("event_time").isNotNull())
     rows = heavy.select("block_id", F.substring("dt", 1, 7).alias("month"), slot.alias("slot"), "exponent")
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from roadstats.config import TrafficConfig
-from roadstats.functions.clean import build_fact
+from roadstats.functions.clean import build_fact, epoch_seconds, seconds_between
 from roadstats.schema import FACT_COLUMNS, RAW_SCHEMA
 
 # Made-up readings at the edges of every rule (local zone Asia/Shanghai, UTC+8).
@@ -105,3 +106,10 @@ def test_period_slots_set_the_time_of_day(spark):
 def test_empty_input_gives_empty_fact(spark):
     fact = build_fact(spark.createDataFrame([], RAW_SCHEMA))
     assert fact.count() == 0
+
+
+def test_seconds_between_times_that_daylight_saving_skips(spark):
+    # 02:30 on this day does not exist in the session's zone.
+    times = spark.createDataFrame([("2025-03-09 02:30:00", "2025-03-09 03:00:00")], "a string, b string").select(F.col("a").cast("timestamp_ntz"), F.col("b").cast("timestamp_ntz"))
+    row = times.select(seconds_between(F.col("a"), F.col("b")), epoch_seconds(F.col("a"))).first()
+    assert tuple(row) == (1800, 1741487400)

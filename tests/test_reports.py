@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadstats.operators import adhoc, blocks, distributions, marts, stats, temporal
+from roadstats.operators import adhoc, blocks, distributions, leaders, marts, outages, stats, temporal
 from roadstats.sources.tables import fact_rows, read_table
 from tests.conftest import assert_rows_match
 from tests.oracle import run
@@ -56,6 +56,9 @@ CASES = {
     "block_hour_profile": (blocks.block_hour_profile, blocks.BLOCK_HOUR_PROFILE_SQL, False),
     "day_over_day_change": (blocks.day_over_day_change, blocks.DAY_OVER_DAY_CHANGE_SQL, False),
     "congestion_episodes": (blocks.congestion_episodes, blocks.CONGESTION_EPISODES_SQL, False),
+    "jam_leaders": (leaders.jam_leaders, leaders.JAM_LEADERS_SQL, False),
+    "sensor_outages": (outages.sensor_outages, outages.SENSOR_OUTAGES_SQL, False),
+    "peak_congestion_hours": (temporal.peak_congestion_hours, temporal.PEAK_CONGESTION_HOURS_SQL, True),
     "basic_stats_exact": (stats.basic_stats_exact, stats.BASIC_STATS_EXACT_SQL, False),
     "correlations": (stats.correlations, stats.CORRELATIONS_SQL, False),
     "anomaly_rates": (stats.anomaly_rates, stats.ANOMALY_RATES_SQL, False),
