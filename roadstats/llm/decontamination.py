@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.llm.columns import free_name
+from roadstats.session import stored
+
 SPACE = r"[\x20\x09-\x0D]+"
 #: Shingles of all items together up to which the items are broadcast (about 60 MB).
 BROADCAST_SHINGLES = 1_000_000
@@ -54,14 +57,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, si
     have no shingles and are in no pair. Repeated rows count once.
     """
     kept = signatures(benchmark, threshold, size)
-    extent = kept.agg(F.max("least"), F.count("*")).first()
+    largest = kept.agg(F.max("least")).first()[0]
     total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if total <= 6 * BROADCAST_SHINGLES:
-        kept = F.broadcast(kept)
-    own = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), shingles(F.col("text"), size).alias("own"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    own = texts.select("doc_id", "text_hash", shingles(F.col("text"), size).alias("own"))
     # The outer form keeps the optimizer from computing `own` once more to drop empty arrays.
-    sketch = own.select("*", F.explode_outer("own").alias("hash")).where(F.col("hash") <= F.lit(extent[0]))
-    candidates = sketch.join(kept, F.col("hash") == F.col("least"))
+    sketch = own.select("*", F.explode_outer("own").alias("hash")).where(F.col("hash") <= F.lit(largest))
+    if total <= 6 * BROADCAST_SHINGLES:
+        candidates = sketch.join(F.broadcast(kept), F.col("hash") == F.col("least"))
+    else:
+        # Only ids and hashes meet; the texts of candidates are fetched once, the sets made after.
+        met = sketch.select("doc_id", "text_hash", "hash").join(kept.select("item_id", "least"), F.col("hash") == F.col("least"))
+        pairs = stored(met.select(F.col("doc_id").alias("doc"), F.col("text_hash").alias("of_text"), F.col("item_id").alias("of_item")).distinct())
+        same_text = (F.col("text_hash") == F.col("of_text")) & F.col("doc_id").eqNullSafe(F.col("doc"))
+        found = texts.join(pairs, same_text).select("doc_id", "text_hash", "of_item", shingles(F.col("text"), size).alias("own"))
+        items = kept.select("item_id", "item").distinct()
+        candidates = found.join(items, F.col("of_item").eqNullSafe(F.col("item_id")))
     shared = F.size(F.array_intersect("item", "own"))
     return (
         candidates.select("doc_id", "text_hash", "item_id", shared.alias("shared"), (shared / F.size("item")).alias("containment"))
@@ -77,6 +88,7 @@ def leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs`, all columns as they are, that hold no benchmark item."""
-    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    own_id, own_hash = free_name(docs, "leaked_id"), free_name(docs, "leaked_hash")
+    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash)).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.xxhash64("text") == F.col(own_hash))
     return docs.join(leaks, same, "left_anti")

@@ -9,6 +9,7 @@ dropped element takes its subtree along, so no part is kept below a part that is
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache, lru_cache
 from html.parser import HTMLParser
@@ -62,16 +63,20 @@ class Tree(HTMLParser):
         self.tags, self.parents, self.names, self.main = ["#root"], [0], [""], [True]
         self.pieces: list[tuple[int, int, str]] = []
         self.open, self.silent, self.block = [0], 0, 0
+        self.open_tags: Counter[str] = Counter()
         self.feed(html)
         self.close()
 
     def _end_top(self) -> None:
         tag = self.tags[self.open.pop()]
+        self.open_tags[tag] -= 1
         self.silent -= tag in SILENT
         self.block += tag not in INLINE
 
     def _end(self, tags: tuple[str, ...], bounds: frozenset[str]) -> None:
         """Close up to the innermost open element of `tags`, if no bound comes first."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for place in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[place]]
             if tag in tags:
@@ -99,6 +104,7 @@ class Tree(HTMLParser):
         self.names.append(" ".join(values.get(k) or "" for k in ("class", "id", "role", "aria-label")).lower())
         self.main.append("data-main" in values)
         self.open.append(len(self.tags) - 1)
+        self.open_tags[tag] += 1
         hidden = "hidden" in values or "display:none" in (values.get("style") or "").replace(" ", "")
         if hidden:
             self.names[-1] += " hidden"

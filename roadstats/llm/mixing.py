@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadstats.llm.columns import free_name
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Sources up to which their table of targets is broadcast (about 100 bytes each).
 BROADCAST_SOURCES = 100_000
@@ -76,23 +78,25 @@ def mix_plan(
     max_rate: float = 2.0,
     seed: int = 20,
     slots: int = 4096,
+    name: str = "mix",
 ) -> DataFrame:
-    """`docs` with a struct column `mix`: size, source_size, target, copies.
+    """`docs` with a struct column `mix` (or `name`): size, source_size, target, copies.
 
     Sources in code point order, a missing source last, take the weights in turn. Sizes are
     words of the whole text; a null or empty text has none. Rows that share a doc_id share
-    its coin, and the same input gives the same mix at every run. Any column named `mix` in
-    `docs` is replaced.
+    its coin, and the same input gives the same mix at every run. A column
+    of that name in `docs` is replaced.
     """
     size = word_count(F.col("text"))
     targets = source_targets(docs.select("source", size.alias("size"), _coin(seed).alias("coin")), weights, share, max_rate, slots)
-    targets = targets.select(F.col("source").alias("_source"), F.struct("source_size", "target", "copies", "threshold").alias("_plan"))
+    of_source, plan = free_name(docs, "of_source"), free_name(docs, "plan")
+    targets = targets.select(F.col("source").alias(of_source), F.struct("source_size", "target", "copies", "threshold").alias(plan))
     if docs.select("source").distinct().count() <= BROADCAST_SOURCES:
         targets = F.broadcast(targets)
-    copies = F.col("_plan.copies") + (_coin(seed) < F.col("_plan.threshold")).cast("long")
-    mixed = docs.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-    mix = F.struct(size.alias("size"), F.col("_plan.source_size"), F.col("_plan.target"), copies.alias("copies"))
-    return mixed.withColumn("mix", mix).drop("_source", "_plan")
+    copies = F.col(plan)["copies"] + (_coin(seed) < F.col(plan)["threshold"]).cast("long")
+    mixed = docs.join(targets, F.col("source").eqNullSafe(F.col(of_source)))
+    mix = F.struct(size.alias("size"), F.col(plan)["source_size"].alias("source_size"), F.col(plan)["target"].alias("target"), copies.alias("copies"))
+    return mixed.withColumn(name, mix).drop(of_source, plan)
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
@@ -103,6 +107,10 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as the plan says, with its copy number."""
-    plan = mix_plan(docs).where(F.col("mix.copies") > 0)
-    return plan.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int")))).drop("mix")
+    """The mix itself: every document as often as the plan says, with its number in `copy`.
+
+    Where `docs` has such a column, it stays, and the number is in `copy_`.
+    """
+    mix, copy = free_name(docs, "mix"), free_name(docs, "copy")
+    plan = mix_plan(docs, name=mix)
+    return plan.where(F.col(mix)["copies"] > 0).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(mix)["copies"].cast("int")))).drop(mix)

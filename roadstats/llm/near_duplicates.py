@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from roadstats.llm.anchors import packed_texts
 from roadstats.llm.batches import bound_batches
 from roadstats.llm.bloom import MAX_FILTER_MB, bloom_filter, passes
+from roadstats.llm.columns import free_name
 from roadstats.llm.components import connected
 from roadstats.llm.hashing import mix, shingle_set
 from roadstats.session import stored
@@ -241,6 +242,7 @@ def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Rows that repeat both id and text are reduced to one.
     """
-    going = near_duplicates(docs.select("doc_id", "text"), percent).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    staying = docs.join(going, F.col("doc_id") == F.col("_id"), "left_anti")
-    return staying.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    own_id, content = free_name(docs, "going_id"), free_name(docs, "content")
+    going = near_duplicates(docs.select("doc_id", "text"), percent).where("not kept").select(F.col("doc_id").alias(own_id)).distinct()
+    staying = docs.join(going, F.col("doc_id") == F.col(own_id), "left_anti")
+    return staying.withColumn(content, F.xxhash64("text")).dropDuplicates(["doc_id", content]).drop(content)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.llm.anchors import anchor_table, document_id, is_covered, packed_texts, spans_by_document
+from roadstats.llm.columns import free_name
 from roadstats.llm.hashing import BYTE_VALUES, prefix_sums, span_hash
 from roadstats.session import stored
 
@@ -258,10 +259,11 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             kept.append(None if text is None else text.decode(errors="ignore"))
         return pa.array(kept, pa.string())
 
+    doc, text_hash, cuts = (free_name(docs, name) for name in ("cut_doc", "cut_hash", "cuts"))
     spans = spans_by_document(repeated_spans(docs.select("doc_id", "text"), length))
-    spans = stored(spans.select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")))
-    joined = docs.join(spans, (document_id() == F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    done = joined.withColumn("text", cut(F.col("text").cast("binary"), F.col("_spans"))).drop("_doc", "_hash", "_spans")
+    spans = stored(spans.select(F.col("doc").alias(doc), F.col("text_hash").alias(text_hash), F.col("spans").alias(cuts)))
+    joined = docs.join(spans, (document_id() == F.col(doc)) & (F.xxhash64("text") == F.col(text_hash)), "left")
+    done = joined.withColumn("text", cut(F.col("text").cast("binary"), F.col(cuts)))
     if "n_chars" in docs.columns:
         done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return done.select(*docs.columns)

@@ -6,9 +6,14 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 from random import Random
 
-from corpus_pipeline import repeated_passages
+import pytest
+from pyspark.sql import functions as F
+
+from corpus_pipeline import repeated_passages, run
+from roadstats.llm import decontamination
 from roadstats.llm import near_duplicates as near
 from roadstats.llm.decontamination import find_leaks, without_leaks
+from roadstats.llm.mixing import mixed_documents
 from roadstats.llm.near_duplicates import near_duplicates, one_of_each
 from roadstats.llm.repeated_bytes import cut_repeats, without_repeats
 from roadstats.llm.repeated_words import without_later_copies
@@ -120,7 +125,10 @@ def test_shared_passages_of_short_words_are_cut(spark):
     assert {r.doc_id: r.text.replace("\n", "") for r in kept} == {i: prose(70 + i, 60) + prose(80 + i, 60) for i in (1, 2)}
 
 
-def test_benchmark_items_are_found(spark, docs, texts):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_benchmark_items_are_found(spark, docs, texts, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(decontamination, "BROADCAST_SHINGLES", 0)
     passage = prose(2, 90).split()
     edited = passage[10:50]
     edited[2] = "other"
@@ -132,3 +140,28 @@ def test_benchmark_items_are_found(spark, docs, texts):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == want == {(i, k) for i in (20, 21, 22) for k in (1, 2)}
     assert without_leaks(docs, benchmark).count() == len(texts) - 3
     assert without_leaks(docs, benchmark.limit(0)).count() == len(texts)
+
+
+def test_extra_columns_of_any_name_stay(spark):
+    names = ("cuts", "cut_doc", "cut_hash", "going_id", "content", "leaked_id", "Leaked_Hash", "of_source", "plan", "mix", "copy")
+    passage = prose(50, 120)
+    docs = spark.createDataFrame([(1, passage, "s"), (2, passage + " " + prose(51, 90), "s"), (3, passage, None)], "doc_id long, text string, source string")
+    docs = docs.withColumns({n: F.lit(n) for n in names})
+    benchmark = spark.createDataFrame([(1, prose(51, 20))], "item_id long, text string")
+    for kept in (cut_repeats(docs), one_of_each(docs), without_leaks(docs, benchmark)):
+        assert kept.columns == docs.columns and kept.count() == kept.where(" and ".join(f"{n} = '{n}'" for n in names)).count() > 0
+    mixed = mixed_documents(docs)
+    assert mixed.columns == [*docs.columns, "copy_"] and mixed.where("copy = 'copy' and mix = 'mix'").count() == mixed.count() > 0
+
+
+def test_pipeline_on_odd_rows(spark, texts, scratch):
+    # Made up for the test: rows without id, source or text, empty texts, repeated rows.
+    sentences = lambda seed: " ".join(f"{prose(seed * 100 + i, 9).capitalize()}." for i in range(30))
+    rows = [(i, t, "en", None if n % 4 == 0 else f"s{n % 3}", len(t or "")) for n, (i, t) in enumerate([*texts, *((100 + k, sentences(k)) for k in range(12)), (200, sentences(3))])]
+    leaked = sentences(5).split()[20:60]
+    spark.createDataFrame([*rows, rows[20]], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/pipeline/documents.parquet")
+    spark.createDataFrame([(1, " ".join(leaked)), (2, None)], "item_id long, text string").write.parquet(f"{scratch}/pipeline/benchmark.parquet")
+    mix = run(spark, f"{scratch}/pipeline").collect()
+    ids = {r.doc_id for r in mix}
+    assert ids <= {i for i, _ in texts} | set(range(100, 112)) and len(ids & set(range(100, 112))) >= 6
+    assert not ids & {105, 200, 34, 35, 31}

@@ -11,12 +11,13 @@ from functools import cache
 from hashlib import sha256
 from random import Random
 from string import printable
+from time import perf_counter
 
 import pytest
 
 from roadstats.llm import ppm
 from roadstats.llm.chat import CONTROL, conversation_report, escape, unescape
-from roadstats.llm.main_text import main_texts
+from roadstats.llm.main_text import Tree, main_texts
 from roadstats.llm.mixing import mix_report, mixed_documents
 from roadstats.llm.ppm import score_documents
 from roadstats.llm.quality import keep_good, quality_report
@@ -40,6 +41,13 @@ def test_main_text_of_pages(spark):
     assert main_texts(pages.limit(0)).count() == 0
 
 
+def test_pages_with_stray_tags_are_read_in_linear_time():
+    # Made up for the test: a page with as many open elements as end tags that match none.
+    start = perf_counter()
+    tree = Tree("<div>" * 50_000 + "</section>" * 50_000 + "</span>" * 50_000 + "<p>text")
+    assert len(tree.tags) == 50_002 and tree.pieces[-1][2] == "text" and perf_counter() - start < 20
+
+
 def test_scores(docs, texts, no_docs):
     def tokens(text):
         return [*(text or "").encode().lower().split(), None]
