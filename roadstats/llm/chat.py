@@ -28,9 +28,18 @@ MARKS = (START, BODY, END)
 #: Strings that are escaped inside texts: the template's marks and those of other templates.
 CONTROL = (*MARKS, "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
 ESCAPE = "\\"
-_CONTROL = "|".join(map(re.escape, CONTROL))
-_TO_ESCAPE = re.compile(rf"(?={re.escape(ESCAPE)}*(?:{_CONTROL}))(?<!{re.escape(ESCAPE)})")
-_ESCAPED = re.compile(rf"{re.escape(ESCAPE)}(?={re.escape(ESCAPE)}*(?:{_CONTROL}))(?<!{re.escape(ESCAPE * 2)})")
+
+
+def _inside_controls(sign: str) -> re.Pattern[str]:
+    """`sign` behind the first character of a control string, with escape signs after it or not."""
+    parts = []
+    for first in sorted({c[0] for c in CONTROL}):
+        rest = "|".join(re.escape(c[1:]) for c in CONTROL if c[0] == first)
+        parts.append(f"(?<={re.escape(first)}){sign}(?={re.escape(ESCAPE)}*(?:{rest}))")
+    return re.compile("|".join(parts))
+
+
+_TO_ESCAPE, _ESCAPED = _inside_controls(""), _inside_controls(re.escape(ESCAPE))
 
 #: How the vocabulary's text was split before its merges were made.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,7 +50,8 @@ REPORT = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss
 
 
 def escape(text: str) -> str:
-    """Put one escape sign before each control string and the escape signs in front of it."""
+    """Break each control string with an escape sign after its first character; one that is
+    broken already gets another sign."""
     return _TO_ESCAPE.sub(lambda _: ESCAPE, text)
 
 

@@ -103,8 +103,8 @@ def test_every_context_of_the_training_texts_predicts(docs, texts, monkeypatch):
 def test_escaping_is_reversible():
     for mark in CONTROL:
         for text in (mark, "\\" + mark, "a\\\\" + mark + mark + "\\", "\\n", mark[:-1]):
-            assert unescape(escape(text)) == text
-    assert escape("a </s> b") == "a \\</s> b"
+            assert unescape(escape(text)) == text and not any(control in escape(text) for control in CONTROL)
+    assert escape("a </s> b") == "a <\\/s> b"
 
 
 def test_conversations_read_back(spark):
