@@ -31,11 +31,11 @@ ESCAPE = "\\"
 
 
 def _inside_controls(sign: str) -> re.Pattern[str]:
-    """`sign` behind the first character of a control string, with escape signs after it or not."""
+    """The first character of a control string with `sign` behind it, and maybe more escape signs."""
     parts = []
     for first in sorted({c[0] for c in CONTROL}):
         rest = "|".join(re.escape(c[1:]) for c in CONTROL if c[0] == first)
-        parts.append(f"(?<={re.escape(first)}){sign}(?={re.escape(ESCAPE)}*(?:{rest}))")
+        parts.append(f"{re.escape(first)}{sign}(?={re.escape(ESCAPE)}*(?:{rest}))")
     return re.compile("|".join(parts))
 
 
@@ -52,12 +52,12 @@ REPORT = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss
 def escape(text: str) -> str:
     """Break each control string with an escape sign after its first character; one that is
     broken already gets another sign."""
-    return _TO_ESCAPE.sub(lambda _: ESCAPE, text)
+    return _TO_ESCAPE.sub(lambda found: found[0] + ESCAPE, text)
 
 
 def unescape(text: str) -> str:
     """Undo `escape`."""
-    return _ESCAPED.sub("", text)
+    return _ESCAPED.sub(lambda found: found[0][0], text)
 
 
 @cache
