@@ -44,8 +44,11 @@ RULES = (
     UrlRule("com", "/de/", "block"),
 )
 
-#: Words in a host name that mark it as a seller of junk.
-JUNK_HOST_WORDS = ("bets", "casino", "pills", "porn", "spam", "viagra", "xxx")
+#: Words that mark a host as one of adverts, adult content, gambling, pills or spam. They count as
+#: whole parts of its name only, since many harmless names contain them (roads, alphabets, spills).
+JUNK_HOST_PARTS = ("ads", "adserver", "adult", "bet", "bets", "betting", "escorts", "gambling", "pills", "poker", "sex", "slots", "spam")
+#: Words that do so wherever they stand in the name.
+JUNK_HOST_WORDS = ("casino", "porn", "viagra", "xxx")
 
 
 def host_of(url: Column) -> Column:
@@ -59,6 +62,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def is_junk_host(host: Column) -> Column:
+    """Whether a host's name carries one of the words for junk."""
+    return host.rlike(rf"\b({'|'.join(JUNK_HOST_PARTS)})\b|{'|'.join(JUNK_HOST_WORDS)}")
+
+
 def _suffixes(host: Column) -> Column:
     """The host and each domain above it, longest first."""
     labels = F.split(host, r"\.")
@@ -106,10 +114,10 @@ def build_cascade(universe: DataFrame, bits_per_key: int = 10) -> Cascade:
 
 
 def _decide(batch: pa.RecordBatch, blocked: Cascade, allowed: Cascade) -> pa.RecordBatch:
-    """Turn the last column, a url's rule keys (longest first) with their hashes and its
-    host's hash, into the first listed key and the verdict."""
+    """Turn the last column, a url's rule keys (longest first) with their hashes and those of
+    its domains, into the first listed key and the verdict."""
     asked = batch.column(batch.num_columns - 1)
-    host, path, keys, hashes, of_host = asked.flatten()
+    host, path, keys, hashes, domains = asked.flatten()
     flat = hashes.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
     block = blocked.listed(flat)
     listed = np.flatnonzero(block | allowed.listed(flat))
@@ -118,36 +126,47 @@ def _decide(batch: pa.RecordBatch, blocked: Cascade, allowed: Cascade) -> pa.Rec
     first = np.append(listed, len(flat))[np.searchsorted(listed, starts)]
     found = first < ends
     rule = keys.flatten().take(pa.array(first, mask=~found))
-    is_blocked = np.where(found, np.append(block, False)[first], blocked.listed(of_host.to_numpy(zero_copy_only=False).view(np.uint64)))
+    of_domains = blocked.listed(domains.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+    listed_before = np.append(0, np.cumsum(of_domains))
+    ends = np.cumsum(domains.value_lengths().to_numpy(zero_copy_only=False))
+    on_list = np.diff(np.append(0, listed_before[ends])) > 0
+    is_blocked = np.where(found, np.append(block, False)[first], on_list)
     verdict = pa.array(np.where(is_blocked, "block", "allow").tolist(), pa.string())
     judged = pa.StructArray.from_arrays([host, path, rule, verdict], ["host", "path", "rule", "verdict"])
     return pa.RecordBatch.from_arrays([*batch.columns[:-1], judged], batch.schema.names)
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, junk_words: tuple[str, ...] = JUNK_HOST_WORDS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, blocked_hosts: DataFrame | None = None) -> DataFrame:
     """`pages` with a struct column `judged`: host, path, rule, verdict.
 
-    The longest rule that fits decides. Where none fits, a host that carries a junk word is
-    blocked and any other is allowed. A url that is null or has no `://` has an empty host
-    and path and is allowed. Any column named `judged` is replaced.
+    The longest rule that fits decides. Where none fits, a url is blocked if its host's name
+    carries a word for junk (`is_junk_host`), or if the host or a domain above it is in the
+    column `host` of `blocked_hosts`; any other is allowed. The list can have any length up to
+    that of the largest Bloom filter; its nulls, repeated rows and upper case do no harm. A url
+    that is null or has no `://` has an empty host and path and is allowed. Repeated pages are
+    judged alike, each in a row of its own. Any column named `judged` is replaced.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     verdicts = {r.key: r.verdict for r in rules}
     asked = pages.select(host.alias("host"), path.alias("path")).distinct()
-    candidates = asked.select(F.explode(rule_keys(F.col("host"), F.col("path"), rules)).alias("key"), F.lit("rule").alias("kind"))
-    hosts = asked.select(F.col("host").alias("key"), F.lit("host").alias("kind"))
-    universe = stored(candidates.unionByName(hosts).distinct().withColumn("hash", F.xxhash64("kind", "key")))
-    is_junk = (F.col("kind") == "host") & F.col("key").rlike("|".join(junk_words) or "$^")
+    candidates = asked.select(F.explode(rule_keys(F.col("host"), F.col("path"), rules)).alias("key"), F.lit("rule").alias("kind"), F.lit(False).alias("junk"))
+    hosts = asked.select(F.explode(_suffixes(F.col("host"))).alias("key")).where("key != ''").distinct()
+    hosts = hosts.select("key", F.lit("host").alias("kind"), is_junk_host(F.col("key")).alias("junk"))
+    if blocked_hosts is not None:
+        names = blocked_hosts.select(F.lower(F.trim("host")).alias("key"), F.lit(True).alias("on_list")).distinct()
+        hosts = hosts.join(names, "key", "left").select("key", "kind", (F.col("junk") | F.col("on_list").isNotNull()).alias("junk"))
+    universe = stored(candidates.distinct().unionByName(hosts).withColumn("hash", F.xxhash64("kind", "key")))
 
     def rule_with(verdict: str) -> Column:
         return (F.col("kind") == "rule") & F.col("key").isin([k for k, v in verdicts.items() if v == verdict])
 
     blocked, allowed = (
-        build_cascade(universe.select("hash", listed.alias("listed"))) for listed in (rule_with("block") | is_junk, rule_with("allow"))
+        build_cascade(universe.select("hash", listed.alias("listed"))) for listed in (rule_with("block") | F.col("junk"), rule_with("allow"))
     )
     keys = rule_keys(host, path, rules)
     hashes = F.transform(keys, lambda k: F.xxhash64(F.lit("rule"), k))
-    parts = F.struct(host.alias("host"), path.alias("path"), keys.alias("keys"), hashes.alias("hashes"), F.xxhash64(F.lit("host"), host).alias("of_host"))
+    domains = F.transform(F.filter(_suffixes(host), lambda s: s != ""), lambda s: F.xxhash64(F.lit("host"), s))
+    parts = F.struct(host.alias("host"), path.alias("path"), keys.alias("keys"), hashes.alias("hashes"), domains.alias("domains"))
     rest = pages.drop("judged")
     out = T.StructType([*rest.schema.fields, T.StructField("judged", T.StructType.fromDDL("host string, path string, rule string, verdict string"))])
     return rest.withColumn("judged", parts).mapInArrow(lambda batches: (_decide(b, blocked, allowed) for b in batches if b.num_rows), out)

@@ -135,6 +135,22 @@ def test_url_verdicts(spark):
     assert url_report(pages.limit(0)).count() == 0
 
 
+def test_hosts_blocked_by_name_and_by_list(spark):
+    # Host names made up for the test.
+    verdicts = {
+        "m.ads-track.net": "block", "adult-x.net": "block", "mycasino.net": "block", "FREE-BETS.net:80": "block",
+        "roads.net": "allow", "alphabets.net": "allow", "oilspills.net": "allow",
+        "listed.net": "block", "a.b.listed.net": "block", "unlisted.net": "allow", "net": "allow", "h7.bulk.net": "block", "h5001.bulk.net": "allow",
+    }
+    pages = spark.createDataFrame([(f"http://{host}/a",) for host in verdicts] * 2 + [(None,), ("http:///a",)], "url string")
+    few = spark.createDataFrame([("Listed.net ",), ("listed.net",), (None,), ("",)], "host string")
+    listed = few.union(spark.range(5000).selectExpr("concat('h', id, '.bulk.net')"))
+    got = judge_urls(pages, blocked_hosts=listed).collect()
+    assert len(got) == 2 * len(verdicts) + 2
+    assert all(r.judged.verdict == ("allow" if r.url in (None, "http:///a") else verdicts[r.url[7:-2]]) for r in got)
+    assert {r.judged.verdict for r in judge_urls(pages.where("url like '%listed%'")).collect()} == {"allow"}
+
+
 def test_quality(docs, texts, no_docs):
     got = {r.doc_id: r for r in quality_report(docs).collect()}
     assert got[30].kept and not got[30].base_failed and got[30].n_words == 400
