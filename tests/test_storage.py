@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadstats.operators.quality import RAW_QUALITY_REPORT_SQL, raw_quality_report
 from roadstats.plans.exports import result_pack_export
 from roadstats.schema import FACT_COLUMNS, RAW_SCHEMA
+from roadstats.session import checkpoint_root, stored, stored_alone
 from roadstats.sources import warehouse as store
 from roadstats.sources.exports import write_raw_csv
 from roadstats.sources.landed_csv import parse_landed_lines, read_landed_files
@@ -106,3 +109,24 @@ def test_end_to_end_refresh_writes_every_export(spark, scratch, small_tables_dir
     text = open(os.path.join(out, "json", "summary_report", summary_files[0]), encoding="utf-8").read()
     assert "畅通" in text and "\\u" not in text
     assert os.path.isdir(os.path.join(out, "quarantine"))
+
+
+def test_only_the_result_stays_stored(spark):
+    inner = []
+
+    def make():
+        inner.append(stored(spark.range(10)))
+        return inner[0].selectExpr("sum(id) as total")
+
+    result = stored_alone(spark, make)
+    assert result.collect()[0].total == 45
+    folder = os.path.dirname(inner[0].inputFiles()[0]).removeprefix("file://")
+    assert not os.path.exists(folder)
+    with pytest.raises(ZeroDivisionError):
+        stored_alone(spark, lambda: 1 / 0)
+
+
+def test_clusters_must_name_their_shared_folder():
+    cluster = SimpleNamespace(conf=SimpleNamespace(get=lambda *_: None), sparkContext=SimpleNamespace(master="spark://host:7077"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(cluster)
