@@ -1,12 +1,14 @@
 """From raw documents to a training mix.
 
 Each stage takes the documents that the one before has kept. `run` stores every stage's
-result before the next one reads it, so a lost executor costs one stage at most.
+result before the next one reads it, so a lost executor costs one stage at most, and deletes
+what the stage stored on its way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,7 @@ from roadstats.llm.mixing import mixed_documents
 from roadstats.llm.near_duplicates import one_of_each
 from roadstats.llm.quality import keep_good
 from roadstats.llm.repeated_bytes import cut_repeats
-from roadstats.session import stored
+from roadstats.session import stored_alone
 from roadstats.sources.tables import read_table
 
 
@@ -63,5 +65,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix made of the `documents` table in `tables_dir`."""
     docs = read_table(spark, tables_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir))
+        docs = stored_alone(spark, partial(stage, spark, docs, tables_dir))
     return docs
