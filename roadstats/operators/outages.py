@@ -36,8 +36,11 @@ def sensor_outages(fact: DataFrame, first: str = "2025-03-01", last: str = "2025
     found = stored(silences(fact.where(F.col("dt").between(first, last))))
     end = F.date_add(F.lit(last).cast("date"), 1).cast("timestamp_ntz")
     lasting = found.withColumn("silent_seconds", seconds_between(F.col("last_seen"), F.coalesce("seen_again", end)))
-    usual = lasting.where("seen_again is not null").groupBy("block_id").agg(
-        F.expr("cast(percentile_disc(0.5) WITHIN GROUP (ORDER BY silent_seconds) AS bigint)").alias("usual_seconds")
+    # Stored, so that Spark knows how small it is and leaves a busy block's silences where they are.
+    usual = stored(
+        lasting.where("seen_again is not null")
+        .groupBy("block_id")
+        .agg(F.expr("cast(percentile_disc(0.5) WITHIN GROUP (ORDER BY silent_seconds) AS bigint)").alias("usual_seconds"))
     )
     return lasting.join(usual, "block_id").where(F.col("silent_seconds") > times * F.col("usual_seconds")).select(
         "block_id", "last_seen", "seen_again", "silent_seconds", "usual_seconds"
