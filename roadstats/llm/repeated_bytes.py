@@ -4,8 +4,9 @@ Anchors first narrow the corpus to passages that may occur more than once, and e
 are counted once. The different passages around one anchor go to the same shard. Each shard
 sorts its suffixes by Larsson-Sadakane refinement: groups of equal prefixes are sorted by the
 rank of what follows them, which doubles the compared length at each step. Neighbours in the
-final order whose common prefix is long enough are repeated strings. An anchor with very many
-passages is split over several shards, whose sorted strings are merged by binary search.
+final order whose common prefix, found by Kasai's recurrence, is long enough are repeated
+strings. An anchor with very many passages is split over several shards, whose sorted strings
+are merged by binary search.
 """
 
 from __future__ import annotations
@@ -42,47 +43,76 @@ def _byte_values(text: bytes) -> np.ndarray:
     return BYTE_VALUES[np.frombuffer(text, np.uint8)]
 
 
-def sorted_ranks(data: np.ndarray, length: int) -> tuple[np.ndarray, int]:
-    """The rank of every suffix by its first `depth` bytes, depth being the largest power of
-    two up to `length`; equal prefixes have equal ranks. Past the end comes rank -1."""
-    n = len(data)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
+def _eight_bytes(data: np.ndarray, past: int) -> np.ndarray:
+    """The eight bytes from each place on as one number; zeros follow for `past` more places."""
+    padded = np.concatenate([data, np.zeros(past + 8, np.uint8)]).astype(np.uint64)
+    n = len(data) + past
     key = padded[:n]
     for i in range(1, 8):
         key = (key << np.uint64(8)) | padded[i : n + i]
-    rank = np.full(n + length, -1, np.int64)
+    return key
+
+
+def suffix_array(data: np.ndarray, length: int) -> np.ndarray:
+    """Places in the order of their suffixes, compared by `length` bytes at least."""
+    n = len(data)
+    key = _eight_bytes(data, 0)
+    rank = np.full(n + 2 * length, -1, np.int64)  # past the end comes rank -1
     order = np.argsort(key)
     new = np.append(True, key[order][1:] != key[order][:-1])
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    alone = new & np.append(new[1:], True)
-    live = order[~alone]
+    live = order[~(new & np.append(new[1:], True))]
     depth = 8
-    while 2 * depth <= length:
-        if len(live):
-            pair = (rank[live] << 32) | (rank[live + depth] + 1)
-            by_pair = np.argsort(pair)
-            live, pair = live[by_pair], pair[by_pair]
-            group = pair >> 32
-            new_group = np.append(True, group[1:] != group[:-1])
-            new = np.append(True, pair[1:] != pair[:-1])
-            at = np.arange(len(live))
-            inside = at - np.maximum.accumulate(np.where(new_group, at, 0))
-            rank[live] = group + np.maximum.accumulate(np.where(new, at, 0)) - (at - inside)
-            live = live[~(new & np.append(new[1:], True))]
+    while depth < length and len(live):
+        pair = (rank[live] << 32) | (rank[live + depth] + 1)
+        by_pair = np.argsort(pair)
+        live, pair = live[by_pair], pair[by_pair]
+        group = pair >> 32
+        new_group = np.append(True, group[1:] != group[:-1])
+        new = np.append(True, pair[1:] != pair[:-1])
+        at = np.arange(len(live))
+        inside = at - np.maximum.accumulate(np.where(new_group, at, 0))
+        rank[live] = group + np.maximum.accumulate(np.where(new, at, 0)) - (at - inside)
+        live = live[~(new & np.append(new[1:], True))]
         depth *= 2
-    return rank, depth
+    return np.argsort(rank[:n], kind="stable")
+
+
+def common_prefixes(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+    """For each suffix in `order`, the bytes it shares with the one before it, at most `length`.
+
+    Kasai's recurrence: if two neighbours share h bytes, the suffixes one byte on share h - 1.
+    Places whose neighbours move on together thus form a run, and bytes past a run's end are
+    compared once for all of it.
+    """
+    n = len(order)
+    before = np.full(n, -1, np.int64)
+    before[order[1:]] = order[:-1]
+    at = np.arange(n)
+    last = np.append((before[1:] != before[:-1] + 1) | (before[:-1] < 0), True)
+    ends = np.flatnonzero(last)
+    shared = np.zeros(len(ends), np.int64)
+    words = _eight_bytes(data, 2 * length)
+    live = np.flatnonzero(before[ends] >= 0)
+    for step in range(0, length, 8):
+        differ = words[ends[live] + 1 + step] ^ words[before[ends[live]] + 1 + step]
+        shared[live] += 8 - np.searchsorted(np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64), differ, side="right")
+        live = live[differ == 0]
+    # From each place on, the first one in its run whose byte differs from its neighbour's.
+    differs = (before < 0) | (data != data[before])
+    stop = np.minimum.accumulate(np.where(differs | last, at, n)[::-1])[::-1]
+    run = np.cumsum(last) - last
+    prefix = np.where(differs[stop], stop - at, stop - at + 1 + shared[run])
+    return np.minimum(prefix, length)[order]
 
 
 def string_classes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A number for the string of `length` bytes at each start; equal strings, and only
-    they, have equal numbers. Two prefixes of a known depth overlap to cover the string, so
-    neighbours with a common prefix of `length` bytes are those that agree in both ranks."""
-    rank, depth = sorted_ranks(data, length)
-    pair = (rank[starts] << 32) | (rank[starts + length - depth] + 1)
-    order = np.argsort(pair)
-    classes = np.empty(len(starts), np.int64)
-    classes[order] = np.cumsum(np.append(False, pair[order][1:] != pair[order][:-1]))
-    return classes
+    they, have equal numbers."""
+    order = suffix_array(data, length)
+    classes = np.empty(len(data), np.int64)
+    classes[order] = np.cumsum(common_prefixes(data, order, length) < length) - 1
+    return classes[starts]
 
 
 def _runs(doc: np.ndarray, text_hash: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
@@ -95,7 +125,7 @@ def _runs(doc: np.ndarray, text_hash: np.ndarray, start: np.ndarray) -> list[np.
     return [doc[firsts], text_hash[firsts], start[firsts].astype(np.int32), sizes.astype(np.int32)]
 
 
-def _sort_shard(passages: list[dict], length: int) -> Iterator[pa.RecordBatch]:
+def _sort_shard(passages: list[dict], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
     """Repeated strings of one shard as spans, and the strings of split anchors by range."""
     data = np.frombuffer(b"".join(p["text"] for p in passages), np.uint8)
     n = np.array([p["n"] for p in passages])
@@ -104,20 +134,23 @@ def _sort_shard(passages: list[dict], length: int) -> Iterator[pa.RecordBatch]:
     inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     at = offsets[owner] + inside
     classes = string_classes(data, at, length)
-    known = np.array([p["copies"] > 1 for p in passages])[owner]
-    times = np.bincount(classes, weights=1 + known)
-    repeated = times[classes] > 1
     doc, text_hash, start = (np.array([p[c] for p in passages], np.int64)[owner] for c in ("doc", "text_hash", "start"))
     start = start + inside
-    found = repeated & ~known
+    by_place = np.lexsort((start, text_hash, doc, classes))
+    first = np.zeros(len(classes), bool)
+    first[by_place] = np.append(True, np.diff(classes[by_place]) != 0)
+    if keep_first:
+        repeated, found = np.zeros(len(classes), bool), ~first
+    else:
+        known = np.array([p["copies"] > 1 for p in passages])[owner]
+        repeated = np.bincount(classes, weights=1 + known)[classes] > 1
+        found = repeated & ~known
     columns = _runs(doc[found], text_hash[found], start[found])
     none = [pa.nulls(len(columns[0]), t) for t in (pa.int32(), pa.binary())]
     yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *none], _SORTED)
 
-    split = np.flatnonzero(np.array([p["parts"] > 1 for p in passages])[owner])
-    if len(split):
-        _, firsts = np.unique(classes[split], return_index=True)
-        own = split[firsts]
+    own = np.flatnonzero(np.array([p["parts"] > 1 for p in passages])[owner] & first)
+    if len(own):
         strings = np.empty(len(own), STRING)
         strings["string"] = span_hash(prefix_sums(BYTE_VALUES[data]), at[own], at[own] + length)
         strings["doc"], strings["text_hash"], strings["start"], strings["known"] = doc[own], text_hash[own], start[own], repeated[own]
@@ -129,7 +162,7 @@ def _sort_shard(passages: list[dict], length: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*none, pa.array(ranges[cuts]), pa.array(parts, pa.binary())], _SORTED)
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa.RecordBatch]:
     """Look up each shard's strings in those of the other shards of the same range."""
 
     def rows() -> Iterator[tuple[int, bytes]]:
@@ -138,44 +171,54 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for _, lists in groupby(rows(), key=lambda r: r[0]):
         own = [np.frombuffer(strings, STRING) for _, strings in lists]
-        merged = np.sort(np.concatenate([x["string"] for x in own]))
+        merged = np.concatenate(own)
+        merged = merged[np.lexsort([merged[c] for c in ("start", "text_hash", "doc", "string")])]
+        strings = np.ascontiguousarray(merged["string"])
         found = []
         for x in own:
-            times = np.searchsorted(merged, x["string"], "right") - np.searchsorted(merged, x["string"], "left")
-            found.append(x[(times > 1) & (x["known"] == 0)])
+            at = np.searchsorted(strings, x["string"], "left")
+            if keep_first:
+                found.append(x[merged[at] != x])
+            else:
+                found.append(x[(np.searchsorted(strings, x["string"], "right") - at > 1) & (x["known"] == 0)])
         hits = np.concatenate(found)
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in _runs(hits["doc"], hits["text_hash"], hits["start"])], ["doc", "text_hash", "start", "n"])
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = False) -> DataFrame:
     """Strings of `length` bytes that start at more than one place of the corpus, as runs
-    (doc, text_hash, start, n) of consecutive starts."""
+    (doc, text_hash, start, n) of consecutive starts. With `keep_first`, the first place of each
+    string, by doc_id, is not among them."""
     found = anchor_table(docs, _byte_values, length, RUN)
     # Stored before it meets the anchors: Spark then knows its size, and can split the rows of
     # a frequent edge over several tasks.
+    place = F.struct("doc", "text_hash", "start", "n")
+    goes = place != F.col("first") if keep_first else F.lit(True)
     edges = stored(
         found.groupBy("edge")
-        .agg(F.count("*").alias("times"), F.min("context").alias("c1"), F.max("context").alias("c2"))
+        .agg(F.count("*").alias("times"), F.min("context").alias("c1"), F.max("context").alias("c2"), *([F.min(place).alias("first")] if keep_first else []))
         .where("times > 1")
-        .select("edge", (F.col("c1") != F.col("c2")).alias("branches"))
+        .withColumn("branches", F.col("c1") != F.col("c2"))
+        .drop("times", "c1", "c2")
     )
     repeated = stored(found.join(edges, "edge"))
-    straight = repeated.where("not branches").select("doc", "text_hash", "start", "n")
-    branching = repeated.where("branches")
-    place = F.struct("doc", "text_hash", "start", "n")
+    straight = repeated.where(~F.col("branches") & goes).select("doc", "text_hash", "start", "n")
+    branching = repeated.where("branches").drop("first")
     passages = stored(branching.groupBy("edge", "context").agg(F.count("*").alias("copies"), F.min(place).alias("at")))
     # Written on its own, so that Spark can split the rows of a frequent context.
-    copied = stored(branching.join(passages.where("copies > 1").select("context"), "context", "left_semi").select("doc", "text_hash", "start", "n"))
+    several = passages.where("copies > 1").select("edge", "context", F.col("at").alias("first"))
+    copied = stored(branching.join(several, ["edge", "context"]).where(goes).select("doc", "text_hash", "start", "n"))
 
     parts = stored(passages.groupBy("edge").agg(F.ceil(F.count("*") / SHARD_PASSAGES).cast("int").alias("parts")))
     shards = passages.join(parts, "edge").select("edge", "parts", F.pmod("context", "parts").cast("int").alias("part"), "copies", "at.*")
-    sorted_strings = stored(_sorted_shards(docs, shards, length))
+    sorted_strings = stored(_sorted_shards(docs, shards, length, keep_first))
     inside = sorted_strings.where("doc is not null").select("doc", "text_hash", "start", "n")
-    across = sorted_strings.where("merge is not null").select("merge", "strings").repartition("merge").sortWithinPartitions("merge").mapInArrow(_merge, SPANS)
+    ranges = sorted_strings.where("merge is not null").select("merge", "strings").repartition("merge").sortWithinPartitions("merge")
+    across = ranges.mapInArrow(lambda batches: _merge(batches, keep_first), SPANS)
     return straight.unionByName(copied).unionByName(inside).unionByName(across)
 
 
-def _sorted_shards(docs: DataFrame, shards: DataFrame, length: int) -> DataFrame:
+def _sorted_shards(docs: DataFrame, shards: DataFrame, length: int, keep_first: bool) -> DataFrame:
     columns = ("doc", "text_hash", "start", "n", "edge", "part", "parts", "copies")
     schema = "doc long, text_hash long, start int, n int, edge long, part int, parts int, copies long, text binary"
 
@@ -201,10 +244,10 @@ def _sorted_shards(docs: DataFrame, shards: DataFrame, length: int) -> DataFrame
             waiting += own
             size += sum(len(p["text"]) for p in own)
             if size >= SHARD_BYTES:
-                yield from _sort_shard(waiting, length)
+                yield from _sort_shard(waiting, length, keep_first)
                 waiting, size = [], 0
         if waiting:
-            yield from _sort_shard(waiting, length)
+            yield from _sort_shard(waiting, length, keep_first)
 
     wanted = shards.groupBy("doc", "text_hash").agg(F.collect_list(F.struct(*columns[2:])).alias("passages"))
     passages = packed_texts(docs).drop("doc_id").join(wanted, ["doc", "text_hash"]).dropDuplicates(["doc", "text_hash"])
@@ -245,9 +288,14 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     )
 
 
-def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 400, keep_first: bool = False) -> DataFrame:
     """`docs`, all columns and rows as they are, with the repeated strings cut from `text`
-    and `n_chars` brought up to date where there is such a column. A null text stays null."""
+    and `n_chars` brought up to date where there is such a column. A null text stays null.
+
+    With `keep_first`, each string stays where it occurs first: in the document with the
+    smallest doc_id, a missing one before all others. Rows that repeat a document are then one
+    place, so they keep the same text.
+    """
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -260,7 +308,7 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         return pa.array(kept, pa.string())
 
     doc, text_hash, cuts = (free_name(docs, name) for name in ("cut_doc", "cut_hash", "cuts"))
-    spans = spans_by_document(repeated_spans(docs.select("doc_id", "text"), length))
+    spans = spans_by_document(repeated_spans(docs.select("doc_id", "text"), length, keep_first))
     spans = stored(spans.select(F.col("doc").alias(doc), F.col("text_hash").alias(text_hash), F.col("spans").alias(cuts)))
     joined = docs.join(spans, (document_id() == F.col(doc)) & (F.xxhash64("text") == F.col(text_hash)), "left")
     done = joined.withColumn("text", cut(F.col("text").cast("binary"), F.col(cuts)))

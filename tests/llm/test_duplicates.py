@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import pairwise
+from os.path import commonprefix
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import repeated_passages, run
-from roadstats.llm import decontamination
+from roadstats.llm import decontamination, repeated_bytes
 from roadstats.llm import near_duplicates as near
 from roadstats.llm.decontamination import find_leaks, without_leaks
 from roadstats.llm.mixing import mixed_documents
 from roadstats.llm.near_duplicates import near_duplicates, one_of_each
-from roadstats.llm.repeated_bytes import cut_repeats, without_repeats
+from roadstats.llm.repeated_bytes import common_prefixes, cut_repeats, suffix_array, without_repeats
 from roadstats.llm.repeated_words import without_later_copies
 from tests.llm.conftest import prose
 
@@ -92,9 +95,20 @@ def test_later_copies_of_word_runs(docs, texts, no_docs):
     assert without_later_copies(no_docs).count() == 0
 
 
-def test_repeated_strings(docs, texts, no_docs, monkeypatch):
-    from roadstats.llm import repeated_bytes
+def test_suffix_order_and_common_prefixes():
+    random = np.random.default_rng(1)
+    for size, letters, length in ((60, 1, 16), (200, 2, 20), (300, 3, 40)):
+        part = random.integers(97, 97 + letters, size).astype(np.uint8)
+        data = np.concatenate([part, part[: size // 2], part])
+        padded = data.tobytes() + bytes(length)
+        order = suffix_array(data, length)
+        shared = common_prefixes(data, order, length)
+        heads = [padded[k : k + length] for k in order]
+        assert heads == sorted(heads) and sorted(order) == list(range(len(data)))
+        assert shared[1:].tolist() == [len(commonprefix([a, b])) for a, b in pairwise(heads)]
+
 
+def test_repeated_strings(docs, texts, no_docs, monkeypatch):
     places = defaultdict(int)
     data = [(i, (t or "").encode()) for i, t in texts]
     for _, t in data:
@@ -117,12 +131,31 @@ def test_repeated_strings(docs, texts, no_docs, monkeypatch):
     assert without_repeats(no_docs).count() == 0 and cut_repeats(no_docs).count() == 0
 
 
-def test_shared_passages_of_short_words_are_cut(spark):
+@pytest.mark.parametrize("passages", [1024, 1])  # with one passage in a shard, all matches come from the merge
+def test_first_copies_of_strings_stay(spark, docs, texts, monkeypatch, passages):
+    monkeypatch.setattr(repeated_bytes, "SHARD_PASSAGES", passages)
+    inside = prose(50, 40)
+    extra = [(40, f"{prose(51, 20)} {inside} {prose(52, 20)} {inside}"), (5, f"{prose(53, 30)} {inside}"), (41, prose(51, 20) + " " + inside)]
+    rows = [*{(BEFORE_ALL if i is None else i, (t or "").encode()) for i, t in texts if i != 38}, *((i, t.encode()) for i, t in extra)]
+    first: dict = {}
+    for i, t in sorted(rows):
+        for k in range(len(t) - 99):
+            first.setdefault(t[k : k + 100], (i, k))
+    want = {}
+    for i, t in rows:
+        gone = {b for k in range(len(t) - 99) if first[t[k : k + 100]] != (i, k) for b in range(k, k + 100)}
+        want[i] = bytes(b for k, b in enumerate(t) if k not in gone).decode(errors="ignore")
+    both = docs.where("doc_id is null or doc_id != 38").select("doc_id", "text").union(spark.createDataFrame(extra, "doc_id long, text string"))
+    got = {BEFORE_ALL if r.doc_id is None else r.doc_id: r.text or "" for r in cut_repeats(both, 100, keep_first=True).collect()}
+    assert got == want and got[10] == dict(texts)[10] and got[11] == "" and inside in got[5] and inside not in got[40]
+
+
+def test_shared_passages_of_short_words_stay_once(spark):
     random = Random(1)
     passage = " ".join("".join(random.choices("aeiou", k=3)) for _ in range(51))
     rows = [(i, f"{prose(70 + i, 60)}\n{passage}\n{prose(80 + i, 60)}") for i in (1, 2)]
-    kept = repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
-    assert {r.doc_id: r.text.replace("\n", "") for r in kept} == {i: prose(70 + i, 60) + prose(80 + i, 60) for i in (1, 2)}
+    kept = {r.doc_id: r.text for r in repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()}
+    assert kept[1] == rows[0][1] and kept[2].replace("\n", "") == prose(72, 60) + prose(82, 60)
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
