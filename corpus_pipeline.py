@@ -37,8 +37,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of more than 50 words that occur more than once out of the texts."""
-    return cut_repeats(docs, PASSAGE_BYTES)
+    """Leave passages of more than 50 words only where they occur first."""
+    return cut_repeats(docs, PASSAGE_BYTES, keep_first=True)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
