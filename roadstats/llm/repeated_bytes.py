@@ -127,6 +127,8 @@ def _runs(doc: np.ndarray, text_hash: np.ndarray, start: np.ndarray) -> list[np.
 
 def _sort_shard(passages: list[dict], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
     """Repeated strings of one shard as spans, and the strings of split anchors by range."""
+    # Passages of a document share no starts, so this puts all strings in order of their places.
+    passages = sorted(passages, key=lambda p: (p["doc"], p["text_hash"], p["start"]))
     data = np.frombuffer(b"".join(p["text"] for p in passages), np.uint8)
     n = np.array([p["n"] for p in passages])
     offsets = np.cumsum([0] + [len(p["text"]) for p in passages[:-1]])
@@ -136,9 +138,10 @@ def _sort_shard(passages: list[dict], length: int, keep_first: bool) -> Iterator
     classes = string_classes(data, at, length)
     doc, text_hash, start = (np.array([p[c] for p in passages], np.int64)[owner] for c in ("doc", "text_hash", "start"))
     start = start + inside
-    by_place = np.lexsort((start, text_hash, doc, classes))
-    first = np.zeros(len(classes), bool)
-    first[by_place] = np.append(True, np.diff(classes[by_place]) != 0)
+    places = np.arange(len(classes))
+    firsts = np.empty(classes.max() + 1, np.int64)
+    firsts[classes[::-1]] = places[::-1]  # the last one assigned stays, which is the first place
+    first = firsts[classes] == places
     if keep_first:
         repeated, found = np.zeros(len(classes), bool), ~first
     else:
