@@ -75,7 +75,14 @@ def suffix_array(data: np.ndarray, length: int) -> np.ndarray:
         rank[live] = group + np.maximum.accumulate(np.where(new, at, 0)) - (at - inside)
         live = live[~(new & np.append(new[1:], True))]
         depth *= 2
-    return np.argsort(rank[:n], kind="stable")
+    # A rank is the position of its group's first suffix; those still equal follow it in the order
+    # of their places, so that most of them move on together with their neighbours.
+    rank = rank[:n]
+    live = np.sort((rank[live] << 32) | live) & 0xFFFFFFFF
+    at = np.arange(len(live))
+    rank[live] += at - np.maximum.accumulate(np.where(np.diff(rank[live], prepend=-1) != 0, at, 0))
+    order[rank] = np.arange(n)
+    return order
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -91,15 +98,16 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, length: int) -> np.ndar
     at = np.arange(n)
     last = np.append((before[1:] != before[:-1] + 1) | (before[:-1] < 0), True)
     ends = np.flatnonzero(last)
+    # Where a run's last byte differs already, nothing follows.
+    differs = (before < 0) | (data != data[before])
     shared = np.zeros(len(ends), np.int64)
     words = _eight_bytes(data, 2 * length)
-    live = np.flatnonzero(before[ends] >= 0)
+    live = np.flatnonzero(~differs[ends])
     for step in range(0, length, 8):
         differ = words[ends[live] + 1 + step] ^ words[before[ends[live]] + 1 + step]
         shared[live] += 8 - np.searchsorted(np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64), differ, side="right")
         live = live[differ == 0]
     # From each place on, the first one in its run whose byte differs from its neighbour's.
-    differs = (before < 0) | (data != data[before])
     stop = np.minimum.accumulate(np.where(differs | last, at, n)[::-1])[::-1]
     run = np.cumsum(last) - last
     prefix = np.where(differs[stop], stop - at, stop - at + 1 + shared[run])
